@@ -322,3 +322,20 @@ def device_stream_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return flatten_bronze(spark.read.parquet(f"{out}/data").select(*stream.columns), DEVICE_PAYLOAD_DDL)
+
+
+ROWS_PER_WEATHER_DATE_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS eh_enqueued_date,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM weather_envelope GROUP BY 1
+"""
+
+DECODED_PAYLOADS_SQL = 'SELECT "partition", "offset", decode(value) AS records FROM sensor_envelope'
+
+ENQUEUE_TIMES_SQL = """
+SELECT "partition", "offset", "timestamp" AS eh_enqueued_timestamp,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS eh_enqueued_date
+FROM sensor_envelope
+"""
+
+REDELIVERY_DEDUPE_SQL = "SELECT DISTINCT * FROM sensor_envelope"
