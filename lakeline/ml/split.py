@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def test_threshold(fraction: float) -> int:
+def split_threshold(fraction: float) -> int:
     """``floor(fraction * 2**32)``."""
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
@@ -27,7 +27,7 @@ def is_test_row(key: Column | str, seed: int = 42, fraction: float = 0.2) -> Col
     col = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), col.cast("string")))
     head = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return head < F.lit(test_threshold(fraction))
+    return head < F.lit(split_threshold(fraction))
 
 
 def usable_rows(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
