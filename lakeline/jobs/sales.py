@@ -160,12 +160,12 @@ def _sales_conformed_select(source: str, nulls: tuple[str, ...]) -> str:
 
 
 def conform_sales_sql() -> str:
-    """Reference SQL: the joined input with both item keys as INT."""
+    """Expected-result SQL: the joined input with both item keys as INT."""
     return _sales_conformed_select(SALES_JOIN_SQL, ())
 
 
 def sales_bronze_sql() -> str:
-    """Reference SQL: the composed result conformed back to 56 columns."""
+    """Expected-result SQL: the composed result conformed back to 56 columns."""
     composed_rows = f"SELECT * FROM ({LATEST_SALES_SQL}) WHERE cs_quantity > 50"
     return _sales_conformed_select(composed_rows, tuple(SALES_DROPPED))
 

@@ -34,8 +34,8 @@ def write_table(
     """Save ``df`` as catalog table ``name``.
 
     ``mode`` is overwrite, append, ignore or error; without one an existing table is an error
-    and is left unchanged.  The format defaults to Parquet; pass ``delta`` where the Delta
-    Lake package is installed.
+    and is left unchanged.  The format defaults to Parquet; any table format whose connector
+    is installed can be named instead.
     """
     if mode is not None and mode.lower() not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")

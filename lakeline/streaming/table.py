@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeline.session import sql_conf
 from lakeline.sinks.tables import ensure_schema
 from lakeline.streaming.expectations import Expectation, metrics_to_rows, observe_expectations
 
 log = logging.getLogger(__name__)
 
 RESET_ALLOWED = "pipelines.reset.allowed"
+PROGRESS_KEPT = 1_000_000
 _METRICS_SCHEMA = "generation INT, batch_id BIGINT, rule STRING, passed BIGINT, failed BIGINT"
 
 
@@ -109,7 +111,9 @@ class StreamingTable:
         )
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
-        query = writer.start()
+        # Keep the progress of every batch of this run, so no batch's counts are missed.
+        with sql_conf(spark, spark__sql__streaming__numRecentProgressUpdates=str(PROGRESS_KEPT)):
+            query = writer.start()
         try:
             finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
             if finished is False:

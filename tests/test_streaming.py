@@ -67,3 +67,20 @@ def test_allowed_refresh_resets_table_and_checkpoint_together(spark, sf_small):
     assert table.checkpoint != old_checkpoint
     table.run(stream())
     assert table.read(spark).count() == n
+
+
+def test_counts_summed_over_many_batches(spark, sf_small):
+    from lakeline.sources.topic import read_topic_files
+    from lakeline.streaming.expectations import BRONZE_EXPECTATIONS, expectation_report
+
+    landing = work_dir(spark, "landing")
+    records = spark.read.parquet(f"{sf_small}/{telemetry.DEVICE_TOPIC}.parquet")
+    records.repartition(5).write.parquet(f"{landing}/a1")
+    table = telemetry.bronze_table(f"{fresh_schema(spark, 't')}.d", work_dir(spark, "tbl"))
+    batches = table.run(
+        telemetry.parse_device(read_topic_files(spark, f"{landing}/*", max_files_per_trigger=1))
+    )
+    assert batches == 5
+    got = {r.rule: (r.passed, r.failed) for r in table.expectation_report(spark).collect()}
+    expected = expectation_report(telemetry.parse_device(records), BRONZE_EXPECTATIONS)
+    assert got == {r.rule: (r.passed, r.failed) for r in expected.collect()}
