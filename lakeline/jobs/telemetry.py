@@ -339,3 +339,5 @@ FROM sensor_envelope
 """
 
 REDELIVERY_DEDUPE_SQL = "SELECT DISTINCT * FROM sensor_envelope"
+
+DEVICE_RECORDS_SQL = "SELECT * FROM sensor_envelope"
