@@ -8,6 +8,7 @@ latest version of each customer by update time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeline.jobs import read_input
 from lakeline.operators.conform import conform, load_schema
@@ -62,3 +63,24 @@ SELECT * EXCLUDE (r) FROM (
   SELECT *, rank() OVER (PARTITION BY c_custkey ORDER BY c_updated_at DESC NULLS LAST) AS r
   FROM crm_customers) WHERE r = 1
 """
+
+
+def customer_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer key (NULL is one key): rows, distinct update times, first and last update,
+    and how many export files carried the key.  A change-tracking view of the exports."""
+    df = read_input(spark, tables_dir, "crm_customers")
+    return df.groupBy("c_custkey").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("c_updated_at").alias("n_update_times"),
+        F.min("c_updated_at").alias("first_update"),
+        F.max("c_updated_at").alias("last_update"),
+        F.countDistinct("c_source_file").alias("n_source_files"),
+    )
+
+
+CUSTOMER_VERSION_HISTORY_SQL = """
+SELECT c_custkey, count(*) AS n_rows, count(DISTINCT c_updated_at) AS n_update_times,
+       min(c_updated_at) AS first_update, max(c_updated_at) AS last_update,
+       count(DISTINCT c_source_file) AS n_source_files
+FROM crm_customers GROUP BY c_custkey
+"""

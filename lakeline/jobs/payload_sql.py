@@ -132,3 +132,18 @@ FROM {_DEVICE_EVENTS}
 WHERE iot_event_timestamp IS NOT NULL
   AND CAST(iot_event_timestamp AS DATE) <> CAST(timezone('UTC', "timestamp") AS DATE)
 """
+
+DEVICE_DAILY_QUALITY_SQL = f"""
+SELECT eh_enqueued_date, count(*) AS records,
+       count(DISTINCT ("partition", "offset")) AS distinct_records,
+       count(*) FILTER (WHERE blank) AS missing_payloads,
+       count(*) FILTER (WHERE NOT blank AND CASE WHEN obj THEN {_MISTYPED} ELSE true END)
+         AS corrupt_payloads,
+       count(*) FILTER (WHERE iot_event_timestamp IS NOT NULL
+                        AND CAST(iot_event_timestamp AS DATE) <> eh_enqueued_date) AS late_records,
+       count(*) FILTER (WHERE topic IS NULL) AS missing_topic,
+       count(*) - count(DISTINCT ("partition", "offset")) AS redelivered
+FROM (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS eh_enqueued_date
+      FROM {_DEVICE_EVENTS})
+GROUP BY eh_enqueued_date
+"""

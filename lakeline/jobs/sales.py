@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeline.jobs import read_input
 from lakeline.operators.columns import select_columns, select_except
@@ -175,3 +176,28 @@ CATALOG_LINE_COLUMNS_SQL = (
 )
 CATALOG_LINES_WITHOUT_TAX_SQL = "SELECT * EXCLUDE (cs_item_sk, cs_ext_tax) FROM catalog_lines"
 LARGE_QUANTITY_LINES_SQL = "SELECT * FROM catalog_lines WHERE cs_quantity > 50"
+
+
+def part_latest_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each part's latest shipment lines of each year, kept when the quantity exceeds 25.
+
+    The sales steps on order lines: join lines to parts, rank per (part, ship year) by ship date
+    (ties kept), then filter, in that order.
+    """
+    lines = read_input(spark, tables_dir, "lineitem").withColumn(
+        "ship_year", F.year("l_shipdate")
+    )
+    joined = join_dimension(lines, read_input(spark, tables_dir, "part"), "l_partkey", "p_partkey")
+    latest = latest_per_key(joined, ["p_partkey", "ship_year"], ["l_shipdate"])
+    kept = filter_rows(latest, "l_quantity > 25")
+    return kept.select("p_partkey", "p_brand", "ship_year", "l_orderkey", "l_linenumber", "l_quantity")
+
+
+PART_LATEST_SHIPMENTS_SQL = """
+SELECT p_partkey, p_brand, ship_year, l_orderkey, l_linenumber, l_quantity
+FROM (SELECT *, year(l_shipdate) AS ship_year,
+             rank() OVER (PARTITION BY p_partkey, year(l_shipdate)
+                          ORDER BY l_shipdate DESC NULLS LAST) AS r
+      FROM lineitem JOIN part ON l_partkey = p_partkey)
+WHERE r = 1 AND l_quantity > 25
+"""

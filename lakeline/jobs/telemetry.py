@@ -341,3 +341,33 @@ FROM sensor_envelope
 REDELIVERY_DEDUPE_SQL = "SELECT DISTINCT * FROM sensor_envelope"
 
 DEVICE_RECORDS_SQL = "SELECT * FROM sensor_envelope"
+
+
+def device_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest health of the device topic per enqueue date.
+
+    Records received, distinct records and redelivered copies, payloads that are missing
+    (NULL or blank), corrupt or late (event date differs from enqueue date), and records without
+    a topic.  One aggregate pass keyed by date; the distinct count only moves record keys.
+    """
+    df = read_input(spark, tables_dir, DEVICE_TOPIC)
+    parsed = parse_json(decode_payload("value"), DEVICE_PAYLOAD_DDL, corrupt_field="_corrupt")
+    ms = parsed.getField("timestamp")
+    event = event_time(ms)
+    rows = df.select(
+        enqueue_date(F.col("timestamp")).alias("eh_enqueued_date"),
+        "partition",
+        "offset",
+        F.col("topic").isNull().alias("no_topic"),
+        parsed.isNull().alias("missing"),
+        parsed.getField("_corrupt").isNotNull().alias("corrupt"),
+        (event.isNotNull() & (enqueue_date(event) != enqueue_date(F.col("timestamp")))).alias("late"),
+    )
+    return rows.groupBy("eh_enqueued_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("partition", "offset").alias("distinct_records"),
+        F.count_if("missing").alias("missing_payloads"),
+        F.count_if(F.coalesce(F.col("corrupt"), F.lit(False))).alias("corrupt_payloads"),
+        F.count_if("late").alias("late_records"),
+        F.count_if("no_topic").alias("missing_topic"),
+    ).withColumn("redelivered", F.col("records") - F.col("distinct_records"))

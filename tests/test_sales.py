@@ -49,3 +49,9 @@ def test_source_export_overwrites(spark, sf_mid, tmp_path):
 )
 def test_projections_and_filter(spark, sf_mid, fn, sql):
     assert_same(fn(spark, sf_mid), sql, sf_mid)
+
+
+def test_part_latest_shipments(spark, sf_mid):
+    out = sales.part_latest_shipments(spark, sf_mid)
+    assert_same(out, sales.PART_LATEST_SHIPMENTS_SQL, sf_mid)
+    assert out.count() == 6950

@@ -41,3 +41,7 @@ def test_flattened_envelope_columns(spark, sf_small):
     assert df.filter("iot_event_timestamp IS NOT NULL").count() == 0
     assert df.columns[:5] == ["topic", "partition", "offset", "timestamp", "timestampType"]
     assert df.columns[-5:] == telemetry.AUDIT_TAIL
+
+
+def test_daily_quality(spark, sf_mid):
+    assert_same(telemetry.device_daily_quality(spark, sf_mid), payload_sql.DEVICE_DAILY_QUALITY_SQL, sf_mid)
