@@ -162,7 +162,11 @@ def weather_latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def device_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per payload device id, the records with the greatest event time, ties kept."""
+    """Per payload device id, the records with the greatest event time, ties kept.
+
+    Broken payloads all fall in the NULL device group with NULL event times, so that group is
+    one large tie kept whole; the aggregate strategy lets its rows spread over many tasks.
+    """
     bronze = parse_device(read_input(spark, tables_dir, DEVICE_TOPIC))
     p = F.col("parsed_records")
     df = bronze.select(
@@ -174,7 +178,7 @@ def device_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
         p.getField("humidity").alias("humidity"),
         p.getField("battery_level").alias("battery_level"),
     )
-    return latest_per_key(df, ["device_id"], ["iot_event_timestamp"])
+    return latest_per_key(df, ["device_id"], ["iot_event_timestamp"], strategy="aggregate")
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

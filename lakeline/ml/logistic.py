@@ -30,9 +30,13 @@ def fit_logistic(
     C: float = 1.0,
     max_iter: int = 100,
     tol: float = 1e-10,
+    n_train: int | None = None,
 ) -> PipelineModel:
-    """Fit on ``train`` (rows with NULL features or label must be removed first)."""
-    n_train = train.count()
+    """Fit on ``train`` (rows with NULL features or label must be removed first).
+
+    ``n_train`` (the training row count) is counted when not given.
+    """
+    n_train = train.count() if n_train is None else n_train
     if n_train == 0:
         raise ValueError("no training rows")
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL)

@@ -95,10 +95,12 @@ def train_and_load(
     flagged = split_flags(data)
     train = flagged.filter(~F.col("is_test")).drop("is_test")
     test = flagged.filter(F.col("is_test")).drop("is_test")
-    model = fit_logistic(train, data.features, data.label, C=1.0, max_iter=PARAMS["max_iter"])
+    n_train = train.count()
+    model = fit_logistic(
+        train, data.features, data.label, C=1.0, max_iter=PARAMS["max_iter"], n_train=n_train
+    )
     scored = score(model, test)
     metrics = accuracy(scored, data.label).first()
-    n_train = train.count()
 
     run_id = uuid.uuid4().hex
     registered = f"{catalog}.{schema}.{model_name}"
@@ -129,7 +131,7 @@ def train_and_load(
         "tags": {"Training Info": TRAINING_INFO},
         "signature_inputs": sig["inputs"],
         "signature_output": sig["output"],
-        "input_example_rows": int(example.count()),
+        "input_example_rows": min(INPUT_EXAMPLE_ROWS, int(n_train)),
         "model_uri": model_uri,
     }
     write_table(spark.createDataFrame([run], RUNS_SCHEMA), runs_table, mode="append")

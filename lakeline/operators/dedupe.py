@@ -29,18 +29,53 @@ def _unused_name(df: DataFrame, base: str) -> str:
     return name
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], strategy: str = "window"
+) -> DataFrame:
     """Rows ranked first per key when every ``order`` column sorts descending, NULLs last.
 
-    All ties survive, so keys need not become unique.  A literal ``rank = 1`` filter lets Spark
-    plan a ``WindowGroupLimit`` on both sides of the shuffle: each map task keeps only its local
-    leaders, so a hot key ships a handful of rows rather than all of them.
+    All ties survive, so keys need not become unique; NULL keys form one group.
+
+    ``strategy="window"`` (default) ranks with a literal ``rank = 1`` filter, which Spark plans
+    as a ``WindowGroupLimit`` on both sides of the shuffle: each map task forwards only its
+    local leaders, so a hot key ships a handful of rows rather than all of them.
+
+    ``strategy="aggregate"`` suits keys whose tied leaders are themselves a large share of the
+    data: each key's best order tuple comes from a hash aggregate with a map-side partial step,
+    and the rows are joined back to it null-safely.  That join is an ordinary equi-join, so
+    adaptive execution can split a hot key's partition over many tasks.
     """
     keys, order = list(keys or []), list(order or [])
     if not keys:
         raise ValueError("rank needs at least one key column")
     if not order:
         raise ValueError("rank needs at least one order column")
+    if strategy == "aggregate":
+        return _latest_by_aggregate(df, keys, order)
+    if strategy != "window":
+        raise ValueError(f"unknown strategy {strategy!r}")
     helper = _unused_name(df, "_latest_rank")
     window = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return df.withColumn(helper, F.rank().over(window)).filter(F.col(helper) == 1).drop(helper)
+
+
+def _latest_by_aggregate(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    # A struct compares field by field with NULL lowest, so its max is the first row in
+    # "descending, NULLs last" order.
+    best = _unused_name(df, "_latest_best")
+    renamed = {k: _unused_name(df, f"_latest_key{i}") for i, k in enumerate(keys)}
+    top = (
+        df.groupBy(*keys)
+        .agg(F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])).alias(best))
+        .select(*[F.col(k).alias(renamed[k]) for k in keys], best)
+    )
+    on = None
+    for k in keys:
+        cond = df[k].eqNullSafe(top[renamed[k]])
+        on = cond if on is None else on & cond
+    joined = df.join(top, on, "inner")
+    keep = None
+    for i, c in enumerate(order):
+        cond = df[c].eqNullSafe(F.col(best).getField(f"o{i}"))
+        keep = cond if keep is None else keep & cond
+    return joined.filter(keep).select(*[df[c] for c in df.columns])

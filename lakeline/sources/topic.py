@@ -92,3 +92,17 @@ def read_topic_files(
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def show_stream(stream: DataFrame, rows: int = 20, truncate: bool = True):
+    """Display a stream's micro-batches on the console, as a notebook view would.
+
+    Each batch shows at most ``rows`` rows, so only that many reach the driver; nothing is
+    stored.  Returns the running query; stop it when done.
+    """
+    return (
+        stream.writeStream.format("console")
+        .option("numRows", str(rows))
+        .option("truncate", str(truncate).lower())
+        .start()
+    )

@@ -32,8 +32,9 @@ def edge(spark):
     return spark.createDataFrame(EDGE_ROWS, "k INT, o INT, id STRING")
 
 
-def test_latest_keeps_ties_and_null_groups(edge):
-    kept = sorted(r.id for r in latest_per_key(edge, ["k"], ["o"]).collect())
+@pytest.mark.parametrize("strategy", ["window", "aggregate"])
+def test_latest_keeps_ties_and_null_groups(edge, strategy):
+    kept = sorted(r.id for r in latest_per_key(edge, ["k"], ["o"], strategy).collect())
     assert kept == ["a", "b", "e", "f", "g"]
 
 
@@ -84,6 +85,8 @@ def test_latest_matches_brute_force_and_is_idempotent(spark, rows):
     assert sorted(got, key=key) == sorted(expected, key=key)
     again = latest_per_key(latest_per_key(df, ["k"], ["o"]), ["k"], ["o"])
     assert sorted(map(tuple, again.collect()), key=key) == sorted(got, key=key)
+    joined = latest_per_key(df, ["k"], ["o"], strategy="aggregate")
+    assert sorted(map(tuple, joined.collect()), key=key) == sorted(got, key=key)
 
 
 def test_select_keeps_order_and_rejects_expressions(edge):
@@ -136,3 +139,15 @@ def test_conform_rejects_string_to_int(spark):
     target = schema_from_ddl("id INT")
     with pytest.raises(AnalysisException):
         conform(spark.createDataFrame([("1",)], "id STRING"), target)
+
+
+def test_aggregate_strategy_matches_on_many_order_columns(spark, sf_mid):
+    from lakeline.jobs import sales
+
+    df = sales.sales_input(spark, sf_mid)
+    a = latest_per_key(df, ["i_item_id", "cs_sold_date_sk"], ["cs_sold_date_sk", "cs_sold_time_sk"])
+    b = latest_per_key(
+        df, ["i_item_id", "cs_sold_date_sk"], ["cs_sold_date_sk", "cs_sold_time_sk"], "aggregate"
+    )
+    assert a.columns == b.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
