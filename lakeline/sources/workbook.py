@@ -123,10 +123,37 @@ def workbook_headers(files: DataFrame) -> DataFrame:
     return spread(files.select("path", "content")).mapInPandas(_headers, HEADER_SCHEMA)
 
 
-def header_names(files: DataFrame) -> DataFrame:
-    """Distinct ``(position, header, clean_name)`` over all workbooks."""
-    pairs = workbook_headers(files).select("position", "header").distinct()
-    return pairs.select("position", "header", F.regexp_replace("header", "[ %]", "").alias("clean_name"))
+def _clean(header) -> "F.Column":
+    return F.regexp_replace(header, "[ %]", "")
+
+
+def check_header_clashes(headers: DataFrame) -> None:
+    """Fail when two headers of one sheet clean to the same name (case-insensitively).
+
+    One aggregate over the header cells; at most one offending sheet reaches the driver.
+    """
+    clash = (
+        headers.groupBy("path", F.lower(_clean(F.col("header"))).alias("name"))
+        .agg(F.count(F.lit(1)).alias("n"), F.collect_set("header").alias("headers"))
+        .filter(F.col("n") > 1)
+        .limit(1)
+        .collect()
+    )
+    if clash:
+        row = clash[0]
+        raise ValueError(f"{row['path']}: headers {sorted(row['headers'])} clean to the same name")
+
+
+def header_names(files: DataFrame, check: bool = True) -> DataFrame:
+    """Distinct ``(position, header, clean_name)`` over all workbooks.
+
+    With ``check`` (the default) two headers of one sheet that clean alike are an error.
+    """
+    headers = workbook_headers(files)
+    if check:
+        check_header_clashes(headers)
+    pairs = headers.select("position", "header").distinct()
+    return pairs.select("position", "header", _clean(F.col("header")).alias("clean_name"))
 
 
 def untyped_schema(files: DataFrame) -> T.StructType:
@@ -136,7 +163,8 @@ def untyped_schema(files: DataFrame) -> T.StructType:
     the same name.  Only the distinct header cells reach the driver.
     """
     pairs = sorted(
-        (r["position"], r["header"]) for r in header_names(files).select("position", "header").collect()
+        (r["position"], r["header"])
+        for r in header_names(files, check=False).select("position", "header").collect()
     )
     by_position: dict[int, str] = {}
     for pos, header in pairs:

@@ -54,6 +54,8 @@ def test_clashing_headers_are_an_error(spark):
     bad = spark.createDataFrame([("/x.xlsx", workbook([[["A B", "AB%"], ["1", "2"]]]))], "path STRING, content BINARY")
     with pytest.raises(ValueError):
         wb.read_workbooks(bad)
+    with pytest.raises(ValueError):
+        wb.header_names(bad)
 
 
 def test_too_wide_row_is_an_error(spark):
