@@ -171,8 +171,12 @@ class StreamingTable:
         if not self.reset_allowed:
             log.info("full refresh of %s refused: %s=false", self.name, RESET_ALLOWED)
             return False
+        schema = spark.read.table(self.name).schema
         self.generation += 1
-        spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quote(self.location)}")
+        # The table is external, so dropping it removes only the catalog entry (and its
+        # partition list); it is registered again over the fresh, empty generation.
+        spark.sql(f"DROP TABLE {self.name}")
+        self.create(spark, T.StructType([schema[c] for c in self.columns] if self.columns else schema.fields))
         return True
 
 

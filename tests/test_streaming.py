@@ -67,6 +67,8 @@ def test_allowed_refresh_resets_table_and_checkpoint_together(spark, sf_small):
     assert table.checkpoint != old_checkpoint
     table.run(stream())
     assert table.read(spark).count() == n
+    assert spark.read.table(table.name).count() == n
+    assert describe(spark, table.name)["partition_cols"] == ["eh_enqueued_date"]
 
 
 def test_counts_summed_over_many_batches(spark, sf_small):
@@ -84,3 +86,14 @@ def test_counts_summed_over_many_batches(spark, sf_small):
     got = {r.rule: (r.passed, r.failed) for r in table.expectation_report(spark).collect()}
     expected = expectation_report(telemetry.parse_device(records), BRONZE_EXPECTATIONS)
     assert got == {r.rule: (r.passed, r.failed) for r in expected.collect()}
+
+
+def test_console_view_shows_batches(spark, sf_small):
+    from lakeline.sources.topic import show_stream
+
+    query = show_stream(telemetry.parse_device(telemetry.topic_stream(spark, sf_small, "sensor_envelope.parquet")), rows=2)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress["numInputRows"] > 0
+    finally:
+        query.stop()
