@@ -83,16 +83,25 @@ def rows_of_workbook(path: str, content: bytes, schema: T.StructType) -> Iterato
         yield tuple(convert_cell(row.get(i), f.dataType) for i, f in enumerate(schema.fields))
 
 
+OUTPUT_CHUNK_ROWS = 10_000
+
+
 def _parse_batches(schema: T.StructType):
     names = [f.name for f in schema.fields]
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Input batches are capped in bytes by Spark; output is flushed in bounded chunks so a
+        # task never holds more than one chunk of parsed rows.
+        out: list[tuple] = []
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                out.extend(rows_of_workbook(path, bytes(content), schema))
-            if out:
-                yield pd.DataFrame.from_records(out, columns=names)
+                for row in rows_of_workbook(path, bytes(content), schema):
+                    out.append(row)
+                    if len(out) >= OUTPUT_CHUNK_ROWS:
+                        yield pd.DataFrame.from_records(out, columns=names)
+                        out = []
+        if out:
+            yield pd.DataFrame.from_records(out, columns=names)
 
     return parse
 
