@@ -190,3 +190,29 @@ def run_spec(
     df = read_files(spark, spec.source_path, spec.source_format, spec.source_options)
     write_table(transform(df, spec), target, spec.mode, target_format or spec.target_format)
     return target
+
+
+def main(argv: list[str] | None = None) -> str:
+    """Command line: ``python -m lakeline.plans.spec --spec customer --catalog C --schema S
+    --var source_root=/landing``; prints the written table's name."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Run a named load spec")
+    parser.add_argument("--spec", required=True, help="spec name, <name>.spec.yaml")
+    parser.add_argument("--catalog", required=True)
+    parser.add_argument("--schema", required=True)
+    parser.add_argument("--spec-dir", default=str(SPEC_DIR))
+    parser.add_argument("--var", action="append", default=[], help="name=value for ${name}")
+    parser.add_argument("--suffix", default="bronze")
+    args = parser.parse_args(argv)
+    variables = dict(v.split("=", 1) for v in args.var)
+    spark = SparkSession.builder.getOrCreate()
+    table = run_spec(
+        spark, args.spec, args.catalog, args.schema, variables, args.spec_dir, args.suffix or None
+    )
+    print(table)
+    return table
+
+
+if __name__ == "__main__":
+    main()

@@ -66,3 +66,17 @@ def test_accuracy_on_separable_rows(spark, sf_mid):
     acc = flowers.flower_accuracy(spark, sf_mid).first()
     assert acc.n_test > 0 and acc.accuracy >= 0.9
     assert acc.accuracy == acc.n_correct / acc.n_test
+
+
+def test_training_command_line(spark, sf_small, tmp_path):
+    from lakeline.ml.training import main
+    from lakeline.session import fresh_schema
+
+    runs = f"{fresh_schema(spark, 'cli')}.runs"
+    run = main([
+        "--experiment", "flowers", "--catalog", "main", "--model", "flower_lr",
+        "--input", f"{sf_small}/flower_measurements.parquet",
+        "--model-root", str(tmp_path / "models"), "--runs-table", runs,
+    ])
+    assert run["registered_model"] == "main.default.flower_lr"
+    assert spark.read.table(runs).count() == 1

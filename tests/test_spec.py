@@ -106,3 +106,12 @@ def test_run_spec_from_a_custom_folder(spark, sf_small, tmp_path):
     name = run_spec(spark, "versions", catalog, schema, {"root": sf_small}, spec_dir=tmp_path)
     assert name.endswith(".versions_bronze")
     assert spark.read.table(name).filter("i_brand_id IS NULL").count() == 0
+
+
+def test_command_line(spark, sf_small):
+    from lakeline.plans.spec import main
+
+    catalog, schema = fresh_schema(spark, "cli").split(".")
+    name = main(["--spec", "customer", "--catalog", catalog, "--schema", schema, "--var", f"source_root={sf_small}"])
+    assert name == f"{catalog}.{schema}.customer_bronze"
+    assert spark.read.table(name).count() > 0
