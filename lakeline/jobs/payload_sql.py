@@ -70,7 +70,7 @@ WEATHER_JSON_SQL = json_fields_sql("weather_envelope", WEATHER_PAYLOAD_DDL)
 _MS = field_sql("timestamp", "BIGINT")
 
 DEVICE_EVENT_TIME_SQL = f"""
-SELECT "partition", "offset", ms AS event_ms, make_timestamp((ms - ms % 1000) * 1000) AS iot_event_timestamp
+SELECT "partition", "offset", ms AS event_ms, to_timestamp((ms - ms % 1000) // 1000) AS iot_event_timestamp
 FROM (SELECT *, {_MS} AS ms FROM {parsed_source('sensor_envelope')})
 """
 
@@ -109,7 +109,7 @@ WHERE r = 1
 """
 
 _DEVICE_EVENTS = f"""(
-  SELECT *, make_timestamp((ms - ms % 1000) * 1000) AS iot_event_timestamp
+  SELECT *, to_timestamp((ms - ms % 1000) // 1000) AS iot_event_timestamp
   FROM (SELECT *, {_MS} AS ms, {field_sql('device_id', 'BIGINT')} AS device_id,
                {field_sql('temp', 'BIGINT')} AS temp, {field_sql('humidity', 'BIGINT')} AS humidity,
                {field_sql('battery_level', 'BIGINT')} AS battery_level
@@ -130,7 +130,8 @@ SELECT "partition", "offset", device_id, iot_event_timestamp,
             - (ms - ms % 1000) // 1000 AS BIGINT) AS lag_seconds
 FROM {_DEVICE_EVENTS}
 WHERE iot_event_timestamp IS NOT NULL
-  AND CAST(iot_event_timestamp AS DATE) <> CAST(timezone('UTC', "timestamp") AS DATE)
+  AND CAST(timezone('UTC', iot_event_timestamp) AS DATE)
+      <> CAST(timezone('UTC', "timestamp") AS DATE)
 """
 
 DEVICE_DAILY_QUALITY_SQL = f"""
@@ -140,7 +141,8 @@ SELECT eh_enqueued_date, count(*) AS records,
        count(*) FILTER (WHERE NOT blank AND CASE WHEN obj THEN {_MISTYPED} ELSE true END)
          AS corrupt_payloads,
        count(*) FILTER (WHERE iot_event_timestamp IS NOT NULL
-                        AND CAST(iot_event_timestamp AS DATE) <> eh_enqueued_date) AS late_records,
+                        AND CAST(timezone('UTC', iot_event_timestamp) AS DATE)
+                            <> eh_enqueued_date) AS late_records,
        count(*) FILTER (WHERE topic IS NULL) AS missing_topic,
        count(*) - count(DISTINCT ("partition", "offset")) AS redelivered
 FROM (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS eh_enqueued_date
