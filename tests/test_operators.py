@@ -151,3 +151,14 @@ def test_aggregate_strategy_matches_on_many_order_columns(spark, sf_mid):
     )
     assert a.columns == b.columns
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dedupe_is_idempotent_and_returns_input_rows(spark, sf_mid):
+    df = spark.read.parquet(f"{sf_mid}/crm_customers.parquet")
+    once = dedupe_keys(df, ["c_custkey"])
+    twice = dedupe_keys(once, ["c_custkey"])
+    assert twice.count() == once.count() == df.select("c_custkey").distinct().count()
+    # Compared in Python: exceptAll over a dropDuplicates result trips an internal error in
+    # Spark 4.1's optimizer.
+    source = {tuple(r) for r in df.collect()}
+    assert all(tuple(r) in source for r in once.collect())

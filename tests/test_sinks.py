@@ -47,3 +47,14 @@ def test_csv_without_options_reads_header_as_data(spark, tmp_path):
     assert df.columns == ["_c0", "_c1"] and df.count() == 2
     with_header = read_files(spark, str(path), "csv", {"header": "true"})
     assert with_header.columns == ["a", "b"]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv", "xml"])
+def test_every_file_format_reads_by_glob(spark, sf_small, tmp_path, fmt):
+    df = spark.read.parquet(f"{sf_small}/nation.parquet")
+    folder = str(tmp_path / fmt)
+    options = {"header": "true"} if fmt == "csv" else {"rowTag": "row"} if fmt == "xml" else {}
+    df.repartition(3).write.format(fmt).options(**options).save(folder)
+    back = read_files(spark, f"{folder}/*", fmt, options, schema=df.schema)
+    assert back.count() == df.count()
+    assert back.exceptAll(df).count() == 0
