@@ -31,3 +31,33 @@ def test_no_python_in_sql_paths(spark, sf_small):
 def test_dedupe_aggregates_before_the_shuffle(spark, sf_small):
     text = _plan(customers.dedupe_customer_rows(spark, sf_small))
     assert text.count("HashAggregate") == 2
+
+
+def test_hot_tied_key_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+
+    from lakeline.operators.dedupe import latest_per_key
+    from lakeline.session import sql_conf
+
+    # A third of the rows share the NULL key and a NULL order value: one tie kept whole.
+    hot = F.col("id") % 3 == 0
+    df = spark.range(300_000).select(
+        F.when(hot, F.lit(None)).otherwise(F.col("id") % 5000).cast("bigint").alias("k"),
+        F.when(hot, F.lit(None)).otherwise(F.col("id")).alias("o"),
+        F.sha2(F.col("id").cast("string"), 256).alias("pad"),
+    )
+    settings = dict(
+        spark__sql__autoBroadcastJoinThreshold="-1",
+        spark__sql__adaptive__autoBroadcastJoinThreshold="-1",
+        spark__sql__adaptive__skewJoin__skewedPartitionThresholdInBytes="64k",
+        spark__sql__adaptive__advisoryPartitionSizeInBytes="64k",
+        spark__sql__adaptive__coalescePartitions__enabled="false",
+        spark__sql__shuffle__partitions="16",
+    )
+    with sql_conf(spark, **settings):
+        out = latest_per_key(df, ["k"], ["o"], strategy="aggregate")
+        rows = out.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(out)
+    # the whole NULL tie, plus the single latest row of each of the 5000 other keys
+    assert sum(r.k is None for r in rows) == 100_000
+    assert sum(r.k is not None for r in rows) == 5000
