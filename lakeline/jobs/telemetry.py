@@ -235,6 +235,20 @@ def topic_stream(spark: SparkSession, path: str, pattern: str | None) -> DataFra
     return read_topic_files(spark, path, pattern)
 
 
+def topic_table_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Stream the records of input table ``<tables_dir>/<topic>.parquet``.
+
+    The table may be one Parquet file (streamed from its folder with a file-name filter) or a
+    folder of part files (streamed as that folder); the batch reader's file listing tells which.
+    """
+    base = tables_dir.rstrip("/")
+    table = f"{base}/{topic}.parquet"
+    files = spark.read.parquet(table).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{topic}.parquet"):
+        return topic_stream(spark, base, f"{topic}.parquet")
+    return topic_stream(spark, table, None)
+
+
 def run_bronze_stream(
     spark: SparkSession, table: StreamingTable, records: DataFrame, parse
 ) -> StreamingTable:
@@ -251,14 +265,14 @@ def _new_bronze(spark: SparkSession, table: str) -> StreamingTable:
 def iot_raw_stream(spark: SparkSession, tables_dir: str) -> StreamingTable:
     """Stream every weather record into a new ``iot_raw`` table and return the table."""
     table = _new_bronze(spark, "iot_raw")
-    records = topic_stream(spark, tables_dir, f"{WEATHER_TOPIC}.parquet")
+    records = topic_table_stream(spark, tables_dir, WEATHER_TOPIC)
     return run_bronze_stream(spark, table, records, parse_weather)
 
 
 def device_raw_stream(spark: SparkSession, tables_dir: str) -> StreamingTable:
     """Stream every device record into a new ``device_raw`` table and return the table."""
     table = _new_bronze(spark, "device_raw")
-    records = topic_stream(spark, tables_dir, f"{DEVICE_TOPIC}.parquet")
+    records = topic_table_stream(spark, tables_dir, DEVICE_TOPIC)
     return run_bronze_stream(spark, table, records, parse_device)
 
 
@@ -293,7 +307,7 @@ def iot_raw_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the weather topic, request a full refresh, run again; rows per enqueue date."""
     table = iot_raw_stream(spark, tables_dir)
     table.full_refresh(spark)
-    records = topic_stream(spark, tables_dir, f"{WEATHER_TOPIC}.parquet")
+    records = topic_table_stream(spark, tables_dir, WEATHER_TOPIC)
     run_bronze_stream(spark, table, records, parse_weather)
     return rows_per_enqueue_date(table.read(spark))
 
@@ -301,7 +315,7 @@ def iot_raw_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The device topic read as a stream from the earliest record, stored unchanged."""
     out = work_dir(spark, "topic-scan")
-    records = topic_stream(spark, tables_dir, f"{DEVICE_TOPIC}.parquet")
+    records = topic_table_stream(spark, tables_dir, DEVICE_TOPIC)
     query = (
         records.writeStream.format("parquet")
         .option("path", f"{out}/data")
@@ -316,7 +330,7 @@ def topic_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_stream_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The device topic streamed through the bronze parse, as the ingest view shows it."""
     out = work_dir(spark, "device-view")
-    stream = parse_device(topic_stream(spark, tables_dir, f"{DEVICE_TOPIC}.parquet"))
+    stream = parse_device(topic_table_stream(spark, tables_dir, DEVICE_TOPIC))
     query = (
         stream.writeStream.format("parquet")
         .option("path", f"{out}/data")
