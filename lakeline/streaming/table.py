@@ -62,6 +62,7 @@ class StreamingTable:
     format: str = "parquet"
     generation: int = 1
     columns: list[str] = field(default_factory=list)
+    schema: T.StructType | None = None
 
     @property
     def reset_allowed(self) -> bool:
@@ -83,6 +84,7 @@ class StreamingTable:
         """Register the table (comment, properties, partitioning) if it does not exist."""
         ensure_schema(spark, self.name)
         self.columns = [f.name for f in schema.fields]
+        self.schema = schema
         cols = ", ".join(f"`{f.name}` {_sql_type(f.dataType)}" for f in schema.fields)
         ddl = f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING {self.format}"
         if self.partition_cols:
@@ -146,7 +148,11 @@ class StreamingTable:
 
         Reading the folder through the sink's commit log skips files of unfinished batches.
         """
-        df = spark.read.format(self.format).load(self.location)
+        reader = spark.read.format(self.format)
+        if self.schema is not None:
+            # The stored types, partition column included, rather than inferred ones.
+            reader = reader.schema(self.schema)
+        df = reader.load(self.location)
         return df.select(*self.columns) if self.columns else df
 
     def expectation_report(self, spark: SparkSession) -> DataFrame:
