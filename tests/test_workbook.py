@@ -82,3 +82,9 @@ def test_real_workbooks_typed_equals_untyped(spark, sf_small):
     untyped = wb.read_workbooks(files)
     assert typed.count() == untyped.count() > 0
     assert typed.select("EEID", "HireDate").exceptAll(untyped.select("EEID", "HireDate")).count() == 0
+
+
+def test_first_sheet_is_first_in_workbook_order(spark):
+    book = workbook([[["name"], ["part one"]], [["name"], ["listed first"]]], reverse_order=True)
+    df = spark.createDataFrame([("/r.xlsx", book)], "path STRING, content BINARY")
+    assert [r.name for r in wb.read_workbooks(df).collect()] == ["listed first"]

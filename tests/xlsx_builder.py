@@ -46,12 +46,17 @@ def _sheet(rows, shared: list[str], inline: bool) -> str:
     return f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(out)}</sheetData></worksheet>'
 
 
-def workbook(sheets: list[list[list]], inline: bool = False) -> bytes:
-    """A workbook whose sheets hold the given rows (first row is the header)."""
+def workbook(sheets: list[list[list]], inline: bool = False, reverse_order: bool = False) -> bytes:
+    """A workbook whose sheets hold the given rows (first row is the header).
+
+    ``reverse_order`` lists the sheets last part first in the workbook, so the first sheet in
+    workbook order is the last sheet part.
+    """
     shared: list[str] = []
     parts = {f"xl/worksheets/sheet{i + 1}.xml": _sheet(rows, shared, inline) for i, rows in enumerate(sheets)}
+    order = range(len(sheets) - 1, -1, -1) if reverse_order else range(len(sheets))
     sheet_list = "".join(
-        f'<sheet name="S{i + 1}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i in range(len(sheets))
+        f'<sheet name="S{i + 1}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i in order
     )
     parts["xl/workbook.xml"] = (
         f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{sheet_list}</sheets></workbook>'
