@@ -249,9 +249,7 @@ def topic_table_stream(spark: SparkSession, tables_dir: str, topic: str) -> Data
     return topic_stream(spark, table, None)
 
 
-def run_bronze_stream(
-    spark: SparkSession, table: StreamingTable, records: DataFrame, parse
-) -> StreamingTable:
+def run_bronze_stream(table: StreamingTable, records: DataFrame, parse) -> StreamingTable:
     """Parse the record stream and append it to ``table`` (everything available now)."""
     table.run(parse(records))
     return table
@@ -266,14 +264,14 @@ def iot_raw_stream(spark: SparkSession, tables_dir: str) -> StreamingTable:
     """Stream every weather record into a new ``iot_raw`` table and return the table."""
     table = _new_bronze(spark, "iot_raw")
     records = topic_table_stream(spark, tables_dir, WEATHER_TOPIC)
-    return run_bronze_stream(spark, table, records, parse_weather)
+    return run_bronze_stream(table, records, parse_weather)
 
 
 def device_raw_stream(spark: SparkSession, tables_dir: str) -> StreamingTable:
     """Stream every device record into a new ``device_raw`` table and return the table."""
     table = _new_bronze(spark, "device_raw")
     records = topic_table_stream(spark, tables_dir, DEVICE_TOPIC)
-    return run_bronze_stream(spark, table, records, parse_device)
+    return run_bronze_stream(table, records, parse_device)
 
 
 def iot_raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +306,7 @@ def iot_raw_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = iot_raw_stream(spark, tables_dir)
     table.full_refresh(spark)
     records = topic_table_stream(spark, tables_dir, WEATHER_TOPIC)
-    run_bronze_stream(spark, table, records, parse_weather)
+    run_bronze_stream(table, records, parse_weather)
     return rows_per_enqueue_date(table.read(spark))
 
 
