@@ -45,3 +45,19 @@ def test_flattened_envelope_columns(spark, sf_small):
 
 def test_daily_quality(spark, sf_mid):
     assert_same(telemetry.device_daily_quality(spark, sf_mid), payload_sql.DEVICE_DAILY_QUALITY_SQL, sf_mid)
+
+
+@pytest.mark.parametrize(
+    "fn,sql",
+    [
+        (telemetry.late_arrivals, payload_sql.LATE_ARRIVALS_SQL),
+        (telemetry.device_daily_quality, payload_sql.DEVICE_DAILY_QUALITY_SQL),
+        (telemetry.device_enqueue_times, telemetry.ENQUEUE_TIMES_SQL),
+    ],
+    ids=["late_arrivals", "device_daily_quality", "enqueue_times"],
+)
+def test_dates_do_not_depend_on_the_session_zone(spark, sf_mid, fn, sql):
+    from lakeline.session import sql_conf
+
+    with sql_conf(spark, spark__sql__session__timeZone="America/Los_Angeles"):
+        assert_same(fn(spark, sf_mid), sql, sf_mid)
