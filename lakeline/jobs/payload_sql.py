@@ -149,3 +149,21 @@ FROM (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS eh_enqueued_date
       FROM {_DEVICE_EVENTS})
 GROUP BY eh_enqueued_date
 """
+
+
+def envelope_sql(table: str, ddl: str, event_time: bool) -> str:
+    """The deterministic columns of the flattened bronze rows (no processing time or id)."""
+    event = (
+        f"to_timestamp(({_MS} - {_MS} % 1000) // 1000)" if event_time else "CAST(NULL AS TIMESTAMPTZ)"
+    )
+    return f"""
+SELECT topic, "partition", "offset", "timestamp", "timestampType",
+       blank AS parsed_records_is_null, {fields_select(ddl, 'parsed_records_')},
+       {event} AS iot_event_timestamp, "timestamp" AS eh_enqueued_timestamp,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS eh_enqueued_date
+FROM {parsed_source(table)}
+"""
+
+
+DEVICE_ENVELOPE_SQL = envelope_sql("sensor_envelope", DEVICE_PAYLOAD_DDL, True)
+WEATHER_ENVELOPE_SQL = envelope_sql("weather_envelope", WEATHER_PAYLOAD_DDL, False)
