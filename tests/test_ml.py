@@ -80,3 +80,63 @@ def test_training_command_line(spark, sf_small, tmp_path):
     ])
     assert run["registered_model"] == "main.default.flower_lr"
     assert spark.read.table(runs).count() == 1
+
+
+def _objective(theta, x, y, k):
+    d = x.shape[1]
+    w = theta[: k * d].reshape(k, d)
+    b = np.concatenate([[0.0], theta[k * d :]])
+    z = x @ w.T + b
+    zmax = z.max(axis=1, keepdims=True)
+    logp = z - zmax - np.log(np.exp(z - zmax).sum(axis=1, keepdims=True))
+    return -logp[np.arange(len(y)), y].sum() + 0.5 * (w**2).sum(), w, b, np.exp(logp)
+
+
+def _exact_minimiser(x, y, k=3, steps=60):
+    """Damped Newton on the C=1 objective; intercept of class 0 fixed at 0 (shift-invariant)."""
+    d = x.shape[1]
+    theta = np.zeros(k * d + k - 1)
+    for _ in range(steps):
+        f, w, b, p = _objective(theta, x, y, k)
+        onehot = np.eye(k)[y]
+        r = p - onehot
+        gw = r.T @ x + w
+        gb = r.sum(axis=0)[1:]
+        g = np.concatenate([gw.ravel(), gb])
+        xa = np.hstack([x, np.ones((len(x), 1))])
+        h = np.zeros((k * (d + 1), k * (d + 1)))
+        for i in range(k):
+            for j in range(k):
+                coef = p[:, i] * ((i == j) - p[:, j])
+                h[i * (d + 1) : (i + 1) * (d + 1), j * (d + 1) : (j + 1) * (d + 1)] = (xa * coef[:, None]).T @ xa
+        for i in range(k):
+            h[i * (d + 1) : i * (d + 1) + d, i * (d + 1) : i * (d + 1) + d] += np.eye(d)
+        order = [i * (d + 1) + j for i in range(k) for j in range(d)] + [i * (d + 1) + d for i in range(1, k)]
+        h = h[np.ix_(order, order)]
+        step = np.linalg.solve(h + 1e-9 * np.eye(len(g)), g)
+        t = 1.0
+        while _objective(theta - t * step, x, y, k)[0] > f - 1e-4 * t * g @ step and t > 1e-8:
+            t /= 2
+        theta = theta - t * step
+        if np.abs(g).max() < 1e-9:
+            break
+    return theta
+
+
+def test_fit_meets_the_exact_minimiser(spark, sf_mid):
+    flagged = flowers.flower_split(spark, sf_mid)
+    train = flagged.filter(~F.col("is_test"))
+    test = flagged.filter(F.col("is_test"))
+    model = fit_logistic(train, flowers.FEATURES, "label")
+    pdf = train.select(*flowers.FEATURES, "label").toPandas()
+    x, y = pdf[flowers.FEATURES].to_numpy(), pdf["label"].to_numpy()
+    theta = _exact_minimiser(x, y)
+    best, w, b, _ = _objective(theta, x, y, 3)
+    lr = model.stages[-1]
+    mw, mb = lr.coefficientMatrix.toArray(), lr.interceptVector.toArray()
+    ours = _objective(np.concatenate([mw.ravel(), mb[1:] - mb[0]]), x, y, 3)[0]
+    assert ours <= best * 1.10 + 1e-9
+    tdf = test.select(*flowers.FEATURES).toPandas()[flowers.FEATURES].to_numpy()
+    exact_pred = np.argmax(tdf @ w.T + b, axis=1)
+    got = score(model, test).select("prediction").toPandas()["prediction"].to_numpy()
+    assert (exact_pred == got).mean() >= 0.99
