@@ -201,3 +201,19 @@ FROM (SELECT *, year(l_shipdate) AS ship_year,
       FROM lineitem JOIN part ON l_partkey = p_partkey)
 WHERE r = 1 AND l_quantity > 25
 """
+
+
+def sales_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest lines per item and sold date that the quantity filter removes (NULL included).
+
+    Together with the composed load's rows these are exactly the ranked lines, so a load can
+    report what it dropped.
+    """
+    ranked = select_except(latest_sales_lines(sales_input(spark, tables_dir)), SALES_DROPPED)
+    return ranked.filter(~F.coalesce(F.expr(SALES_CONDITION), F.lit(False)))
+
+
+SALES_LOAD_REJECTS_SQL = f"""
+SELECT * EXCLUDE (cs_item_sk, i_rec_start_date, i_item_desc, i_formulation)
+FROM ({LATEST_SALES_SQL}) WHERE NOT coalesce(cs_quantity > 50, false)
+"""

@@ -55,3 +55,11 @@ def test_part_latest_shipments(spark, sf_mid):
     out = sales.part_latest_shipments(spark, sf_mid)
     assert_same(out, sales.PART_LATEST_SHIPMENTS_SQL, sf_mid)
     assert out.count() == 6950
+
+
+def test_rejects_complete_the_composed_rows(spark, sf_mid):
+    rejects = sales.sales_load_rejects(spark, sf_mid)
+    assert_same(rejects, sales.SALES_LOAD_REJECTS_SQL, sf_mid)
+    kept = sales.sales_pipeline_rows(spark, sf_mid)
+    ranked = sales.latest_sales_per_item_day(spark, sf_mid)
+    assert kept.count() + rejects.count() == ranked.count()
