@@ -134,23 +134,36 @@ WHERE iot_event_timestamp IS NOT NULL
       <> CAST(timezone('UTC', "timestamp") AS DATE)
 """
 
-DEVICE_DAILY_QUALITY_SQL = f"""
+def daily_quality_sql(table: str, ddl: str, event_field: str | None, group_field: str | None) -> str:
+    """Expected rows of the per-date ingest health report of one topic."""
+    mistyped = " OR ".join(mistyped_sql(n, t) for n, t in payload_fields(ddl))
+    ms = field_sql(event_field, "BIGINT") if event_field else "CAST(NULL AS BIGINT)"
+    group = (
+        f", count(*) FILTER (WHERE NOT blank AND {field_sql(group_field, 'STRING')} IS NULL) AS missing_group"
+        if group_field
+        else ""
+    )
+    return f"""
 SELECT eh_enqueued_date, count(*) AS records,
        count(DISTINCT ("partition", "offset")) AS distinct_records,
        count(*) FILTER (WHERE blank) AS missing_payloads,
-       count(*) FILTER (WHERE NOT blank AND CASE WHEN obj THEN {_MISTYPED} ELSE true END)
+       count(*) FILTER (WHERE NOT blank AND CASE WHEN obj THEN {mistyped} ELSE true END)
          AS corrupt_payloads,
-       count(*) FILTER (WHERE iot_event_timestamp IS NOT NULL
-                        AND CAST(timezone('UTC', iot_event_timestamp) AS DATE)
-                            <> eh_enqueued_date) AS late_records,
-       count(*) FILTER (WHERE topic IS NULL) AS missing_topic,
+       count(*) FILTER (WHERE ev IS NOT NULL
+                        AND CAST(timezone('UTC', ev) AS DATE) <> eh_enqueued_date) AS late_records,
+       count(*) FILTER (WHERE topic IS NULL) AS missing_topic{group},
        count(*) - count(DISTINCT ("partition", "offset")) AS redelivered
-FROM (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS eh_enqueued_date
-      FROM {_DEVICE_EVENTS})
+FROM (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS eh_enqueued_date,
+             to_timestamp((ms - ms % 1000) // 1000) AS ev
+      FROM (SELECT *, {ms} AS ms FROM {parsed_source(table)}))
 GROUP BY eh_enqueued_date
 """
 
 
+DEVICE_DAILY_QUALITY_SQL = daily_quality_sql("sensor_envelope", DEVICE_PAYLOAD_DDL, "timestamp", None)
+WEATHER_DAILY_QUALITY_SQL = daily_quality_sql("weather_envelope", WEATHER_PAYLOAD_DDL, None, "City")
+
+
 def envelope_sql(table: str, ddl: str, event_time: bool) -> str:
     """The deterministic columns of the flattened bronze rows (no processing time or id)."""
     event = (

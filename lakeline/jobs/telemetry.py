@@ -359,31 +359,55 @@ REDELIVERY_DEDUPE_SQL = "SELECT DISTINCT * FROM sensor_envelope"
 DEVICE_RECORDS_SQL = "SELECT * FROM sensor_envelope"
 
 
-def device_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest health of the device topic per enqueue date.
+def topic_daily_quality(
+    records: DataFrame, ddl: str, event_field: str | None, group_field: str | None = None
+) -> DataFrame:
+    """Ingest health of one topic per enqueue date.
 
     Records received, distinct records and redelivered copies, payloads that are missing
-    (NULL or blank), corrupt or late (event date differs from enqueue date), and records without
-    a topic.  One aggregate pass keyed by date; the distinct count only moves record keys.
+    (NULL or blank) or corrupt, late records (event date differs from enqueue date; only with an
+    event-time field), parsed records whose ``group_field`` is NULL, and records without a
+    topic.  One aggregate pass keyed by date; the distinct count only moves record keys.
     """
-    df = read_input(spark, tables_dir, DEVICE_TOPIC)
-    parsed = parse_json(decode_payload("value"), DEVICE_PAYLOAD_DDL, corrupt_field="_corrupt")
-    ms = parsed.getField("timestamp")
-    event = event_time(ms)
-    rows = df.select(
-        enqueue_date(F.col("timestamp")).alias("eh_enqueued_date"),
+    parsed = parse_json(decode_payload("value"), ddl, corrupt_field="_corrupt")
+    enq = enqueue_date(F.col("timestamp"))
+    if event_field is None:
+        late = F.lit(False)
+    else:
+        event = event_time(parsed.getField(event_field))
+        late = event.isNotNull() & (enqueue_date(event) != enq)
+    ungrouped = F.lit(False) if group_field is None else (
+        parsed.isNotNull() & parsed.getField(group_field).isNull()
+    )
+    rows = records.select(
+        enq.alias("eh_enqueued_date"),
         "partition",
         "offset",
         F.col("topic").isNull().alias("no_topic"),
         parsed.isNull().alias("missing"),
-        parsed.getField("_corrupt").isNotNull().alias("corrupt"),
-        (event.isNotNull() & (enqueue_date(event) != enqueue_date(F.col("timestamp")))).alias("late"),
+        F.coalesce(parsed.getField("_corrupt").isNotNull(), F.lit(False)).alias("corrupt"),
+        late.alias("late"),
+        ungrouped.alias("ungrouped"),
     )
-    return rows.groupBy("eh_enqueued_date").agg(
+    out = rows.groupBy("eh_enqueued_date").agg(
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("partition", "offset").alias("distinct_records"),
         F.count_if("missing").alias("missing_payloads"),
-        F.count_if(F.coalesce(F.col("corrupt"), F.lit(False))).alias("corrupt_payloads"),
+        F.count_if("corrupt").alias("corrupt_payloads"),
         F.count_if("late").alias("late_records"),
         F.count_if("no_topic").alias("missing_topic"),
-    ).withColumn("redelivered", F.col("records") - F.col("distinct_records"))
+        F.count_if("ungrouped").alias("missing_group"),
+    )
+    out = out.withColumn("redelivered", F.col("records") - F.col("distinct_records"))
+    return out if group_field else out.drop("missing_group")
+
+
+def device_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest health of the device topic per enqueue date."""
+    return topic_daily_quality(read_input(spark, tables_dir, DEVICE_TOPIC), DEVICE_PAYLOAD_DDL, "timestamp")
+
+
+def weather_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest health of the weather topic per enqueue date, with parsed records lacking a City
+    (``missing_group``); the payload has no event time, so ``late_records`` is 0."""
+    return topic_daily_quality(read_input(spark, tables_dir, WEATHER_TOPIC), WEATHER_PAYLOAD_DDL, None, "City")
\ No newline at end of file

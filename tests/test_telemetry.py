@@ -61,3 +61,8 @@ def test_dates_do_not_depend_on_the_session_zone(spark, sf_mid, fn, sql):
 
     with sql_conf(spark, spark__sql__session__timeZone="America/Los_Angeles"):
         assert_same(fn(spark, sf_mid), sql, sf_mid)
+
+
+def test_weather_daily_quality(spark, sf_mid, data_root):
+    for folder in [sf_mid, str(data_root / "odd")]:
+        assert_same(telemetry.weather_daily_quality(spark, folder), payload_sql.WEATHER_DAILY_QUALITY_SQL, folder)
