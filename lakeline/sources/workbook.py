@@ -115,6 +115,28 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame.from_records(out, columns=["path", "position", "header"])
 
 
+AUDIT_SCHEMA = "path STRING, header_cells INT, data_rows BIGINT, blank_cells BIGINT, header_only BOOLEAN"
+
+
+def _audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for path, content in zip(batch["path"], batch["content"]):
+            header, rows = header_and_rows(bytes(content))
+            width, n, blanks = len(header), 0, 0
+            for row in rows:
+                n += 1
+                blanks += sum(1 for i in range(width) if i not in row)
+            out.append((path, width, n, blanks, n == 0))
+        yield pd.DataFrame.from_records(out, columns=["path", "header_cells", "data_rows", "blank_cells", "header_only"])
+
+
+def workbook_audit(files: DataFrame) -> DataFrame:
+    """One row per workbook: header width, data rows, blank cells within the header width, and
+    whether the first sheet holds only a header."""
+    return spread(files.select("path", "content")).mapInPandas(_audit, AUDIT_SCHEMA)
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Spread workbooks over the cluster's task slots when the input has too few partitions.
 
@@ -280,5 +302,6 @@ __all__ = [
     "read_workbooks",
     "register",
     "untyped_schema",
+    "workbook_audit",
     "workbook_headers",
 ]

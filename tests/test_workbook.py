@@ -88,3 +88,12 @@ def test_first_sheet_is_first_in_workbook_order(spark):
     book = workbook([[["name"], ["part one"]], [["name"], ["listed first"]]], reverse_order=True)
     df = spark.createDataFrame([("/r.xlsx", book)], "path STRING, content BINARY")
     assert [r.name for r in wb.read_workbooks(df).collect()] == ["listed first"]
+
+
+def test_audit_counts(files, spark, sf_small):
+    got = {r.path: tuple(r)[1:] for r in wb.workbook_audit(files).collect()}
+    # a.xlsx: 3 data rows; blanks within 6 header cells: row 1 has 1, row 2 has 2, row 3 has 3
+    assert got == {"/l/a.xlsx": (6, 3, 6, False), "/l/b.xlsx": (6, 1, 1, False), "/l/c.xlsx": (6, 0, 0, True)}
+    real = spark.read.parquet(f"{sf_small}/workbook_files.parquet")
+    total = wb.workbook_audit(real).agg({"data_rows": "sum"}).first()[0]
+    assert total == wb.read_workbooks(real, wb.EMPLOYEE_SCHEMA_DDL).count()
