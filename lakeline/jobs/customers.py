@@ -16,6 +16,7 @@ from lakeline.operators.dedupe import dedupe_keys, latest_per_key
 from lakeline.plans.spec import SPEC_DIR, run_spec
 from lakeline.session import fresh_schema
 from lakeline.sources.files import read_table
+from lakeline.streaming.expectations import Expectation, expectation_report
 
 
 def customer_schema():
@@ -84,3 +85,28 @@ SELECT c_custkey, count(*) AS n_rows, count(DISTINCT c_updated_at) AS n_update_t
        count(DISTINCT c_source_file) AS n_source_files
 FROM crm_customers GROUP BY c_custkey
 """
+
+
+# Checks on conformed customer rows; rows are counted, never dropped.
+CUSTOMER_EXPECTATIONS = (
+    Expectation("has_key", "c_custkey IS NOT NULL"),
+    Expectation("valid_age", "age BETWEEN 0 AND 120"),
+    Expectation("valid_nation", "c_nationkey BETWEEN 0 AND 24"),
+    Expectation("clean_segment", "c_mktsegment = upper(trim(c_mktsegment))"),
+)
+
+
+def customer_export_expectations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pass and fail counts of the customer checks over every conformed export row."""
+    return expectation_report(conform_customer_schema(spark, tables_dir), CUSTOMER_EXPECTATIONS)
+
+
+def customer_expectations_sql() -> str:
+    parts = []
+    for e in CUSTOMER_EXPECTATIONS:
+        parts.append(
+            f"SELECT '{e.name}' AS rule, count(*) FILTER (WHERE coalesce({e.condition}, false)) AS passed, "
+            f"count(*) FILTER (WHERE NOT coalesce({e.condition}, false)) AS failed "
+            f"FROM ({CONFORM_CUSTOMER_SQL})"
+        )
+    return "\nUNION ALL\n".join(parts)

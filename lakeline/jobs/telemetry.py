@@ -296,6 +296,33 @@ def device_stream_expectations(spark: SparkSession, tables_dir: str) -> DataFram
     return device_raw_stream(spark, tables_dir).expectation_report(spark)
 
 
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def rows_by_hour(table: StreamingTable, spark: SparkSession, start=None, end=None) -> DataFrame:
+    """Stored rows per UTC enqueue hour and topic partition.
+
+    ``start`` / ``end`` (dates, inclusive) filter on the partition column, so only those date
+    folders are read.
+    """
+    df = table.read(spark)
+    if start is not None:
+        df = df.filter(F.col("eh_enqueued_date") >= F.lit(start))
+    if end is not None:
+        df = df.filter(F.col("eh_enqueued_date") <= F.lit(end))
+    micros = F.unix_micros("eh_enqueued_timestamp")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+    return df.groupBy(hour.alias("enqueue_hour"), "partition").agg(
+        F.count(F.lit(1)).alias("row_count")
+    )
+
+
+def iot_raw_rows_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consume the weather topic into ``iot_raw`` and count its rows per enqueue hour and
+    topic partition."""
+    return rows_by_hour(iot_raw_stream(spark, tables_dir), spark)
+
+
 def rows_per_enqueue_date(df: DataFrame) -> DataFrame:
     """Stored rows per ``eh_enqueued_date``."""
     return df.groupBy("eh_enqueued_date").agg(F.count(F.lit(1)).alias("row_count"))
@@ -410,4 +437,11 @@ def device_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_daily_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest health of the weather topic per enqueue date, with parsed records lacking a City
     (``missing_group``); the payload has no event time, so ``late_records`` is 0."""
-    return topic_daily_quality(read_input(spark, tables_dir, WEATHER_TOPIC), WEATHER_PAYLOAD_DDL, None, "City")
\ No newline at end of file
+    return topic_daily_quality(read_input(spark, tables_dir, WEATHER_TOPIC), WEATHER_PAYLOAD_DDL, None, "City")
+
+WEATHER_ROWS_BY_HOUR_SQL = """
+SELECT to_timestamp((epoch_us("timestamp") - epoch_us("timestamp") % 3600000000) // 1000000)
+         AS enqueue_hour,
+       "partition", count(*) AS row_count
+FROM weather_envelope GROUP BY 1, 2
+"""

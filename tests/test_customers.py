@@ -17,3 +17,10 @@ def test_latest_version_and_history(spark, sf_mid):
     assert_same(
         customers.customer_version_history(spark, sf_mid), customers.CUSTOMER_VERSION_HISTORY_SQL, sf_mid
     )
+
+
+def test_export_expectations(spark, sf_mid):
+    out = customers.customer_export_expectations(spark, sf_mid)
+    assert_same(out, customers.customer_expectations_sql(), sf_mid)
+    total = spark.read.parquet(f"{sf_mid}/crm_customers.parquet").count()
+    assert all(r.passed + r.failed == total for r in out.collect())
