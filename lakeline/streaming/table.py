@@ -26,7 +26,7 @@ from lakeline.streaming.expectations import Expectation, metrics_to_rows, observ
 log = logging.getLogger(__name__)
 
 RESET_ALLOWED = "pipelines.reset.allowed"
-PROGRESS_KEPT = 1_000_000
+PROGRESS_KEPT = 100_000
 _METRICS_SCHEMA = "generation INT, batch_id BIGINT, rule STRING, passed BIGINT, failed BIGINT"
 
 
@@ -97,25 +97,33 @@ class StreamingTable:
         ddl += f" LOCATION {_quote(self.location)}"
         spark.sql(ddl)
 
-    def run(self, stream: DataFrame, timeout_s: float | None = None) -> int:
-        """Consume everything available now, append it, and return the batches run."""
+    def _start(self, stream: DataFrame, trigger: dict):
         spark = stream.sparkSession
         if not self.columns:
             self.create(spark, stream.schema)
-        metric_name = f"expect_{abs(hash((self.name, self.generation))) % 10**8}"
-        df = observe_expectations(stream, self.expectations, metric_name) if self.expectations else stream
+        self._metric = f"expect_{abs(hash((self.name, self.generation))) % 10**8}"
+        df = (
+            observe_expectations(stream, self.expectations, self._metric)
+            if self.expectations
+            else stream
+        )
         writer = (
             df.writeStream.format(self.format)
             .option("path", self.location)
             .option("checkpointLocation", self.checkpoint)
             .outputMode("append")
-            .trigger(availableNow=True)
+            .trigger(**trigger)
         )
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
-        # Keep the progress of every batch of this run, so no batch's counts are missed.
+        # Keep the progress of every batch until it is recorded, so no batch's counts are missed.
         with sql_conf(spark, spark__sql__streaming__numRecentProgressUpdates=str(PROGRESS_KEPT)):
-            query = writer.start()
+            return writer.start()
+
+    def run(self, stream: DataFrame, timeout_s: float | None = None) -> int:
+        """Consume everything available now, append it, and return the batches run."""
+        spark = stream.sparkSession
+        query = self._start(stream, {"availableNow": True})
         try:
             finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
             if finished is False:
@@ -124,10 +132,27 @@ class StreamingTable:
             if query.isActive:
                 query.stop()
         progress = query.recentProgress
-        self._log_expectations(spark, progress, metric_name)
+        self._log_expectations(spark, progress, self._metric)
+        self.refresh_partitions(spark)
+        return sum(1 for p in progress if p.numInputRows > 0)
+
+    def start(self, stream: DataFrame, processing_time: str = "1 minute"):
+        """Run continuously, one micro-batch per ``processing_time``; returns the query.
+
+        Call :meth:`record_progress` now and then (and after stopping) to log expectation
+        counts; a batch logged twice is still counted once.
+        """
+        return self._start(stream, {"processingTime": processing_time})
+
+    def record_progress(self, spark: SparkSession, query) -> None:
+        """Log the expectation counts of the query's batches so far and register partitions."""
+        self._log_expectations(spark, query.recentProgress, self._metric)
+        self.refresh_partitions(spark)
+
+    def refresh_partitions(self, spark: SparkSession) -> None:
+        """Register date folders written since the last call, for readers of the catalog table."""
         if self.partition_cols:
             spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        return sum(1 for p in progress if p.numInputRows > 0)
 
     def _log_expectations(self, spark: SparkSession, progress, metric_name: str) -> None:
         rows = []

@@ -110,3 +110,21 @@ def test_date_bounds_prune_partitions(spark, sf_small):
     total = bounded.agg(F.sum("row_count")).first()[0] or 0
     expected = table.read(spark).filter(F.col("eh_enqueued_date") == F.lit(day)).count()
     assert total == expected
+
+
+def test_continuous_mode_counts_each_batch_once(spark, sf_small):
+    from lakeline.streaming.expectations import BRONZE_EXPECTATIONS, expectation_report
+
+    table = telemetry.bronze_table(f"{fresh_schema(spark, 't')}.c", work_dir(spark, "tbl"))
+    stream = telemetry.parse_weather(telemetry.topic_table_stream(spark, sf_small, telemetry.WEATHER_TOPIC))
+    query = table.start(stream, "1 second")
+    try:
+        query.processAllAvailable()
+        table.record_progress(spark, query)
+        table.record_progress(spark, query)
+    finally:
+        query.stop()
+    batch = telemetry.parse_weather(spark.read.parquet(f"{sf_small}/{telemetry.WEATHER_TOPIC}.parquet"))
+    expected = {r.rule: (r.passed, r.failed) for r in expectation_report(batch, BRONZE_EXPECTATIONS).collect()}
+    assert {r.rule: (r.passed, r.failed) for r in table.expectation_report(spark).collect()} == expected
+    assert table.read(spark).count() == batch.count()
