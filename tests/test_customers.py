@@ -1,5 +1,5 @@
 from lakeline.jobs import customers
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 def test_conform(spark, sf_mid):

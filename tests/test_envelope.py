@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeline.jobs import payload_sql, telemetry
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 AUDIT = ["etl_processed_timestamp", "etl_rec_uuid"]
 

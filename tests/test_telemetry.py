@@ -1,7 +1,7 @@
 import pytest
 
 from lakeline.jobs import files, payload_sql, telemetry
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (telemetry.device_json_fields, payload_sql.DEVICE_JSON_SQL),
