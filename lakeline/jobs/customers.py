@@ -110,3 +110,25 @@ def customer_expectations_sql() -> str:
             f"FROM ({CONFORM_CUSTOMER_SQL})"
         )
     return "\nUNION ALL\n".join(parts)
+
+
+def customer_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per nation and cleaned market segment (trimmed, upper case).
+
+    ``raw_spellings`` counts the distinct raw segment texts folded into each cleaned one, so the
+    report shows how dirty exports would split a segment; customers are distinct keys.
+    """
+    df = conform_customer_schema(spark, tables_dir)
+    clean = F.upper(F.trim(F.col("c_mktsegment")))
+    return df.groupBy("c_nationkey", clean.alias("segment")).agg(
+        F.countDistinct("c_custkey").alias("customers"),
+        F.count(F.lit(1)).alias("export_rows"),
+        F.countDistinct("c_mktsegment").alias("raw_spellings"),
+    )
+
+
+CUSTOMER_SEGMENT_MIX_SQL = f"""
+SELECT c_nationkey, upper(trim(c_mktsegment)) AS segment, count(DISTINCT c_custkey) AS customers,
+       count(*) AS export_rows, count(DISTINCT c_mktsegment) AS raw_spellings
+FROM ({CONFORM_CUSTOMER_SQL}) GROUP BY 1, 2
+"""

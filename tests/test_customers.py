@@ -24,3 +24,8 @@ def test_export_expectations(spark, sf_mid):
     assert_same(out, customers.customer_expectations_sql(), sf_mid)
     total = spark.read.parquet(f"{sf_mid}/crm_customers.parquet").count()
     assert all(r.passed + r.failed == total for r in out.collect())
+
+
+def test_segment_mix(spark, sf_mid, data_root):
+    for folder in [sf_mid, str(data_root / "odd")]:
+        assert_same(customers.customer_segment_mix(spark, folder), customers.CUSTOMER_SEGMENT_MIX_SQL, folder)
