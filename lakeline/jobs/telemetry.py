@@ -202,6 +202,32 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+LAG_ACCURACY = 10_000
+
+
+def late_arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per enqueue date: late device records, their longest lag, and lag percentiles.
+
+    The percentiles are approximate with a rank error of at most 1/10,000 of the group (a
+    mergeable sketch per partition, so no group is gathered in one place); the maximum is exact.
+    """
+    late = late_arrivals(spark, tables_dir)
+    pct = F.percentile_approx("lag_seconds", [0.5, 0.9, 0.99], LAG_ACCURACY)
+    out = late.groupBy("eh_enqueued_date").agg(
+        F.count(F.lit(1)).alias("late_records"),
+        F.max("lag_seconds").alias("max_lag_seconds"),
+        pct.alias("p"),
+    )
+    return out.select(
+        "eh_enqueued_date",
+        "late_records",
+        "max_lag_seconds",
+        F.col("p")[0].alias("p50_lag_seconds"),
+        F.col("p")[1].alias("p90_lag_seconds"),
+        F.col("p")[2].alias("p99_lag_seconds"),
+    )
+
+
 def redelivery_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per (partition, offset); redelivered copies are identical, so any will do."""
     return dedupe_keys(read_input(spark, tables_dir, DEVICE_TOPIC), ["partition", "offset"])

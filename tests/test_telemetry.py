@@ -66,3 +66,25 @@ def test_dates_do_not_depend_on_the_session_zone(spark, sf_mid, fn, sql):
 def test_weather_daily_quality(spark, sf_mid, data_root):
     for folder in [sf_mid, str(data_root / "odd")]:
         assert_same(telemetry.weather_daily_quality(spark, folder), payload_sql.WEATHER_DAILY_QUALITY_SQL, folder)
+
+
+def test_lag_profile_within_rank_error(spark, sf_mid):
+    import math
+
+    from tests.sql_check import duck
+
+    got = {r.eh_enqueued_date: r for r in telemetry.late_arrival_lag_profile(spark, sf_mid).collect()}
+    _, lags = duck(f"SELECT eh_enqueued_date, lag_seconds FROM ({payload_sql.LATE_ARRIVALS_SQL})", sf_mid)
+    by_date: dict = {}
+    for d, lag in lags:
+        by_date.setdefault(d, []).append(lag)
+    assert set(got) == set(by_date)
+    for d, values in by_date.items():
+        values.sort()
+        row = got[d]
+        assert row.late_records == len(values) and row.max_lag_seconds == values[-1]
+        slack = max(1, math.ceil(len(values) / telemetry.LAG_ACCURACY))
+        for q, v in [(0.5, row.p50_lag_seconds), (0.9, row.p90_lag_seconds), (0.99, row.p99_lag_seconds)]:
+            rank = math.ceil(q * len(values))
+            lo, hi = values[max(0, rank - 1 - slack)], values[min(len(values) - 1, rank - 1 + slack)]
+            assert lo <= v <= hi
