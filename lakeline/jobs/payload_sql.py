@@ -180,3 +180,15 @@ FROM {parsed_source(table)}
 
 DEVICE_ENVELOPE_SQL = envelope_sql("sensor_envelope", DEVICE_PAYLOAD_DDL, True)
 WEATHER_ENVELOPE_SQL = envelope_sql("weather_envelope", WEATHER_PAYLOAD_DDL, False)
+
+DEVICE_BATTERY_WATCH_SQL = f"""
+SELECT device_id, iot_event_timestamp, battery_level, "partition", "offset"
+FROM ({DEVICE_LATEST_READING_SQL}) WHERE battery_level < 2
+"""
+
+WEATHER_CITY_DAILY_SQL = f"""
+SELECT {field_sql('City', 'STRING')} AS city, {field_sql('Date', 'STRING')} AS obs_date,
+       count(*) AS readings, min({field_sql('Temperature', 'BIGINT')}) AS min_temperature,
+       max({field_sql('Temperature', 'BIGINT')}) AS max_temperature
+FROM {parsed_source('weather_envelope')} GROUP BY 1, 2
+"""

@@ -181,6 +181,28 @@ def device_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(df, ["device_id"], ["iot_event_timestamp"], strategy="aggregate")
 
 
+LOW_BATTERY = 2
+
+
+def device_battery_watch(spark: SparkSession, tables_dir: str, below: int = LOW_BATTERY) -> DataFrame:
+    """Devices whose latest readings report a battery level under ``below`` (ties kept)."""
+    latest = device_latest_reading(spark, tables_dir)
+    return latest.filter(F.col("battery_level") < F.lit(below)).select(
+        "device_id", "iot_event_timestamp", "battery_level", "partition", "offset"
+    )
+
+
+def weather_city_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and observation date in ``iot_raw``: readings and the temperature range."""
+    stored = iot_raw_stream(spark, tables_dir).read(spark)
+    p = F.col("parsed_records")
+    return stored.groupBy(p.getField("City").alias("city"), p.getField("Date").alias("obs_date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min(p.getField("Temperature")).alias("min_temperature"),
+        F.max(p.getField("Temperature")).alias("max_temperature"),
+    )
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device records whose enqueue date differs from their event date, with the lag."""
     bronze = parse_device(read_input(spark, tables_dir, DEVICE_TOPIC))

@@ -88,3 +88,16 @@ def test_lag_profile_within_rank_error(spark, sf_mid):
             rank = math.ceil(q * len(values))
             lo, hi = values[max(0, rank - 1 - slack)], values[min(len(values) - 1, rank - 1 + slack)]
             assert lo <= v <= hi
+
+
+@pytest.mark.parametrize(
+    "fn,sql",
+    [
+        (telemetry.device_battery_watch, payload_sql.DEVICE_BATTERY_WATCH_SQL),
+        (telemetry.weather_city_daily, payload_sql.WEATHER_CITY_DAILY_SQL),
+    ],
+    ids=["battery", "city_daily"],
+)
+def test_monitoring_reports(spark, sf_mid, data_root, fn, sql):
+    for folder in [sf_mid, str(data_root / "odd")]:
+        assert_same(fn(spark, folder), sql, folder)
