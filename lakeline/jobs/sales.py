@@ -217,3 +217,24 @@ SALES_LOAD_REJECTS_SQL = f"""
 SELECT * EXCLUDE (cs_item_sk, i_rec_start_date, i_item_desc, i_formulation)
 FROM ({LATEST_SALES_SQL}) WHERE NOT coalesce(cs_quantity > 50, false)
 """
+
+
+def sales_item_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item id and sold date of ``sales_r_bronze``: lines, total quantity and net paid.
+
+    The next layer over the bronze load: one partial-then-final aggregate over the table.
+    """
+    bronze = sales_bronze_load(spark, tables_dir)
+    return bronze.groupBy("i_item_id", "cs_sold_date_sk").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("cs_quantity").alias("quantity"),
+        F.sum("cs_net_paid").alias("net_paid"),
+    )
+
+
+def sales_item_day_summary_sql() -> str:
+    return f"""
+SELECT i_item_id, cs_sold_date_sk, count(*) AS lines, sum(cs_quantity) AS quantity,
+       sum(cs_net_paid) AS net_paid
+FROM ({sales_bronze_sql()}) GROUP BY 1, 2
+"""

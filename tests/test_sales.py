@@ -63,3 +63,7 @@ def test_rejects_complete_the_composed_rows(spark, sf_mid):
     kept = sales.sales_pipeline_rows(spark, sf_mid)
     ranked = sales.latest_sales_per_item_day(spark, sf_mid)
     assert kept.count() + rejects.count() == ranked.count()
+
+
+def test_item_day_summary(spark, sf_mid):
+    assert_same(sales.sales_item_day_summary(spark, sf_mid), sales.sales_item_day_summary_sql(), sf_mid)
