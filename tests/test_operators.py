@@ -162,3 +162,12 @@ def test_dedupe_is_idempotent_and_returns_input_rows(spark, sf_mid):
     # Spark 4.1's optimizer.
     source = {tuple(r) for r in df.collect()}
     assert all(tuple(r) in source for r in once.collect())
+
+
+def test_limit_rows(edge):
+    from lakeline.operators import limit_rows
+
+    assert limit_rows(edge, 3).count() == 3
+    assert limit_rows(edge, 100).count() == 7
+    with pytest.raises(ValueError):
+        limit_rows(edge, -1)
