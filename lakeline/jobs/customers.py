@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeline.jobs import read_input
 from lakeline.operators.conform import conform, load_schema
-from lakeline.operators.dedupe import dedupe_keys, latest_per_key
+from lakeline.operators.dedupe import dedupe_keys, latest_per_key, next_value_per_key
 from lakeline.plans.spec import SPEC_DIR, run_spec
 from lakeline.session import fresh_schema
 from lakeline.sources.files import read_table
@@ -132,3 +132,34 @@ SELECT c_nationkey, upper(trim(c_mktsegment)) AS segment, count(DISTINCT c_custk
        count(*) AS export_rows, count(DISTINCT c_mktsegment) AS raw_spellings
 FROM ({CONFORM_CUSTOMER_SQL}) GROUP BY 1, 2
 """
+
+
+def customer_validity_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's distinct versions with validity ranges.
+
+    A version is a distinct export row without its source file.  ``valid_from`` is its update
+    time and ``valid_to`` the key's next later update time (NULL for the open version); versions
+    sharing an update time share the range.  NULL keys form one customer.
+    """
+    df = read_input(spark, tables_dir, "crm_customers")
+    attrs = [c for c in df.columns if c != "c_source_file"]
+    versions = df.select(*attrs).distinct()
+    day = F.to_date(F.col("c_updated_at"))
+    nxt = next_value_per_key(versions, "c_custkey", "c_updated_at", day, "valid_to").select(
+        F.col("c_custkey").alias("_k"), F.col("c_updated_at").alias("_t"), "valid_to"
+    )
+    joined = versions.join(
+        nxt, versions["c_custkey"].eqNullSafe(nxt["_k"]) & (versions["c_updated_at"] == nxt["_t"])
+    )
+    keep = [c for c in attrs if c != "c_updated_at"]
+    return joined.select(*[versions[c] for c in keep], versions["c_updated_at"].alias("valid_from"), "valid_to")
+
+
+CUSTOMER_VALIDITY_SQL = """
+WITH v AS (SELECT DISTINCT * EXCLUDE (c_source_file) FROM crm_customers),
+n AS (SELECT c_custkey, c_updated_at,
+             lead(c_updated_at) OVER (PARTITION BY c_custkey ORDER BY c_updated_at) AS valid_to
+      FROM (SELECT DISTINCT c_custkey, c_updated_at FROM v))
+SELECT v.* EXCLUDE (c_updated_at), v.c_updated_at AS valid_from, n.valid_to
+FROM v JOIN n ON v.c_custkey IS NOT DISTINCT FROM n.c_custkey AND v.c_updated_at = n.c_updated_at
+"""

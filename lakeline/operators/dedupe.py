@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -79,3 +79,29 @@ def _latest_by_aggregate(df: DataFrame, keys: list[str], order: list[str]) -> Da
         cond = df[c].eqNullSafe(F.col(best).getField(f"o{i}"))
         keep = cond if keep is None else keep & cond
     return joined.filter(keep).select(*[df[c] for c in df.columns])
+
+
+def next_value_per_key(
+    pairs: DataFrame, key: str, value: str, bucket: Column, name: str = "next_value"
+) -> DataFrame:
+    """For each distinct ``(key, value)``, the key's next greater ``value`` (NULL for the last).
+
+    Values are split into ``bucket`` ranges (a column expression that grows with ``value``, a
+    day for timestamps): a lead inside each (key, bucket) finds most successors, and a lead over
+    each key's per-bucket minimums (one row per key and bucket) supplies the rest, so no task
+    orders all values of a hot key.
+    """
+    distinct = pairs.select(key, value).distinct().withColumn("_bucket", bucket)
+    inner = distinct.withColumn(
+        "_inner_next", F.lead(value).over(Window.partitionBy(key, "_bucket").orderBy(value))
+    )
+    firsts = distinct.groupBy(key, "_bucket").agg(F.min(value).alias("_first"))
+    firsts = firsts.withColumn(
+        "_following_first", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket"))
+    ).select(F.col(key).alias("_fk"), F.col("_bucket").alias("_fb"), "_following_first")
+    joined = inner.join(
+        firsts, inner[key].eqNullSafe(firsts["_fk"]) & (inner["_bucket"] == firsts["_fb"]), "inner"
+    )
+    return joined.select(
+        inner[key], inner[value], F.coalesce("_inner_next", "_following_first").alias(name)
+    )

@@ -29,3 +29,7 @@ def test_export_expectations(spark, sf_mid):
 def test_segment_mix(spark, sf_mid, data_root):
     for folder in [sf_mid, str(data_root / "odd")]:
         assert_same(customers.customer_segment_mix(spark, folder), customers.CUSTOMER_SEGMENT_MIX_SQL, folder)
+
+
+def test_validity_ranges(spark, sf_mid):
+    assert_same(customers.customer_validity_ranges(spark, sf_mid), customers.CUSTOMER_VALIDITY_SQL, sf_mid)

@@ -171,3 +171,24 @@ def test_limit_rows(edge):
     assert limit_rows(edge, 100).count() == 7
     with pytest.raises(ValueError):
         limit_rows(edge, -1)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 40)),
+        max_size=40,
+    )
+)
+def test_next_value_matches_brute_force(spark, rows):
+    from pyspark.sql import functions as F
+
+    from lakeline.operators.dedupe import next_value_per_key
+
+    df = spark.createDataFrame(rows, "k INT, v INT")
+    got = {(r.k, r.v): r.nxt for r in next_value_per_key(df, "k", "v", F.floor(F.col("v") / 7), "nxt").collect()}
+    expected = {}
+    for k, v in set(rows):
+        later = [w for kk, w in set(rows) if kk == k and w > v]
+        expected[(k, v)] = min(later) if later else None
+    assert got == expected
