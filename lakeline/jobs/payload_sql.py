@@ -192,3 +192,12 @@ SELECT {field_sql('City', 'STRING')} AS city, {field_sql('Date', 'STRING')} AS o
        max({field_sql('Temperature', 'BIGINT')}) AS max_temperature
 FROM {parsed_source('weather_envelope')} GROUP BY 1, 2
 """
+
+DEVICE_READING_GAPS_SQL = f"""
+SELECT device_id, gap_start, gap_end, epoch(gap_end)::BIGINT - epoch(gap_start)::BIGINT AS gap_seconds
+FROM (SELECT device_id, iot_event_timestamp AS gap_start,
+             lead(iot_event_timestamp) OVER (PARTITION BY device_id ORDER BY iot_event_timestamp) AS gap_end
+      FROM (SELECT DISTINCT device_id, iot_event_timestamp FROM {_DEVICE_EVENTS}
+            WHERE device_id IS NOT NULL AND iot_event_timestamp IS NOT NULL))
+WHERE epoch(gap_end)::BIGINT - epoch(gap_start)::BIGINT > 3600
+"""

@@ -23,7 +23,7 @@ from lakeline.functions.payload import (
     record_id,
 )
 from lakeline.jobs import read_input
-from lakeline.operators.dedupe import dedupe_keys, latest_per_key
+from lakeline.operators.dedupe import dedupe_keys, latest_per_key, next_value_per_key
 from lakeline.session import fresh_schema, work_dir
 from lakeline.sources.topic import read_topic_files
 from lakeline.streaming.envelope import parse_envelope
@@ -493,3 +493,28 @@ SELECT to_timestamp((epoch_us("timestamp") - epoch_us("timestamp") % 3600000000)
        "partition", count(*) AS row_count
 FROM weather_envelope GROUP BY 1, 2
 """
+
+
+GAP_SECONDS = 3600
+
+
+def device_reading_gaps(spark: SparkSession, tables_dir: str, longer_than: int = GAP_SECONDS) -> DataFrame:
+    """Per device, silences between consecutive distinct event times longer than
+    ``longer_than`` seconds: ``gap_start``, ``gap_end`` and ``gap_seconds``.
+
+    The successor search is bucketed by event day, so a chatty device is never ordered whole in
+    one task.  Records without an event time or device id are left out.
+    """
+    bronze = parse_device(read_input(spark, tables_dir, DEVICE_TOPIC))
+    events = bronze.select(
+        F.col("parsed_records").getField("device_id").alias("device_id"), "iot_event_timestamp"
+    ).filter(F.col("device_id").isNotNull() & F.col("iot_event_timestamp").isNotNull())
+    day = enqueue_date(F.col("iot_event_timestamp"))
+    nxt = next_value_per_key(events, "device_id", "iot_event_timestamp", day, "gap_end")
+    gaps = nxt.select(
+        "device_id",
+        F.col("iot_event_timestamp").alias("gap_start"),
+        "gap_end",
+        (F.unix_seconds("gap_end") - F.unix_seconds("iot_event_timestamp")).alias("gap_seconds"),
+    )
+    return gaps.filter(F.col("gap_seconds") > F.lit(longer_than))

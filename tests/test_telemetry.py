@@ -101,3 +101,8 @@ def test_lag_profile_within_rank_error(spark, sf_mid):
 def test_monitoring_reports(spark, sf_mid, data_root, fn, sql):
     for folder in [sf_mid, str(data_root / "odd")]:
         assert_same(fn(spark, folder), sql, folder)
+
+
+def test_reading_gaps(spark, sf_mid, data_root):
+    for folder in [sf_mid, str(data_root / "odd")]:
+        assert_same(telemetry.device_reading_gaps(spark, folder), payload_sql.DEVICE_READING_GAPS_SQL, folder)
