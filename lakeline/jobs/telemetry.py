@@ -518,3 +518,19 @@ def device_reading_gaps(spark: SparkSession, tables_dir: str, longer_than: int =
         (F.unix_seconds("gap_end") - F.unix_seconds("iot_event_timestamp")).alias("gap_seconds"),
     )
     return gaps.filter(F.col("gap_seconds") > F.lit(longer_than))
+
+
+def device_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and UTC event date, the hours with at least one reading and the readings."""
+    bronze = parse_device(read_input(spark, tables_dir, DEVICE_TOPIC))
+    ts = F.col("iot_event_timestamp")
+    micros = F.unix_micros(ts)
+    hour = (micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR)
+    events = bronze.select(
+        F.col("parsed_records").getField("device_id").alias("device_id"),
+        enqueue_date(ts).alias("event_date"),
+        hour.cast("bigint").alias("hour"),
+    ).filter(F.col("event_date").isNotNull())
+    return events.groupBy("device_id", "event_date").agg(
+        F.countDistinct("hour").alias("hours_with_readings"), F.count(F.lit(1)).alias("readings")
+    )

@@ -67,3 +67,7 @@ def test_rejects_complete_the_composed_rows(spark, sf_mid):
 
 def test_item_day_summary(spark, sf_mid):
     assert_same(sales.sales_item_day_summary(spark, sf_mid), sales.sales_item_day_summary_sql(), sf_mid)
+
+
+def test_item_price_changes(spark, sf_mid):
+    assert_same(sales.item_price_changes(spark, sf_mid), sales.ITEM_PRICE_CHANGES_SQL, sf_mid)

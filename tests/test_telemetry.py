@@ -106,3 +106,7 @@ def test_monitoring_reports(spark, sf_mid, data_root, fn, sql):
 def test_reading_gaps(spark, sf_mid, data_root):
     for folder in [sf_mid, str(data_root / "odd")]:
         assert_same(telemetry.device_reading_gaps(spark, folder), payload_sql.DEVICE_READING_GAPS_SQL, folder)
+
+
+def test_uptime_daily(spark, sf_mid):
+    assert_same(telemetry.device_uptime_daily(spark, sf_mid), payload_sql.DEVICE_UPTIME_DAILY_SQL, sf_mid)
