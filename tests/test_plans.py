@@ -1,8 +1,15 @@
+import contextlib
+import io
+
 from lakeline.jobs import customers, sales, telemetry
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``DataFrame.explain`` prints it (the final one once executed)."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 def test_rank_filter_becomes_a_group_limit(spark, sf_small):

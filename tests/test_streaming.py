@@ -105,7 +105,9 @@ def test_date_bounds_prune_partitions(spark, sf_small):
     table = telemetry.iot_raw_stream(spark, sf_small)
     day = dt.date(2026, 6, 10)
     bounded = telemetry.rows_by_hour(table, spark, day, day)
-    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    from tests.test_plans import _plan
+
+    plan = _plan(bounded)
     assert "PartitionFilters: [isnotnull(eh_enqueued_date" in plan
     total = bounded.agg(F.sum("row_count")).first()[0] or 0
     expected = table.read(spark).filter(F.col("eh_enqueued_date") == F.lit(day)).count()
