@@ -12,7 +12,7 @@ def test_fresh_schema_lives_under_the_checkpoint_root(spark):
     catalog, schema = name.split(".")
     location = spark.sql(f"DESCRIBE SCHEMA EXTENDED {name}").filter("info_name = 'Location'").first()
     assert catalog == "spark_catalog" and schema.startswith("t_")
-    assert checkpoint_root(spark).lstrip("file:") in location.info_value
+    assert checkpoint_root(spark).removeprefix("file:") in location.info_value
 
 
 def test_sql_conf_restores_previous_values(spark):
