@@ -163,11 +163,11 @@ def _collapsed(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns their spans, and the windows with one representative of each content.
     """
-    totals = windows.groupBy("group", "content").agg(F.sum("copies").alias("total"))
-    counted = windows.join(totals, ["group", "content"])
-    settled = counted.where("total > 1").select("key", "first", "last")
-    distinct = counted.dropDuplicates(["group", "content"]).withColumn("copies", F.col("total")).drop("total")
-    return settled, distinct
+    one = F.first(F.struct(*[c for c in windows.columns if c not in ("group", "content", "copies")])).alias("one")
+    distinct = windows.groupBy("group", "content").agg(F.sum("copies").alias("copies"), one)
+    distinct = stored(distinct.select("group", "content", "copies", "one.*"), "distinct-windows")
+    twice = distinct.where("copies > 1").select("group", "content")
+    return windows.join(twice, ["group", "content"], "left_semi").select("key", "first", "last"), distinct
 
 
 def _split_groups(windows: DataFrame, length: int, most_windows: int) -> tuple[list[DataFrame], DataFrame]:
@@ -178,12 +178,13 @@ def _split_groups(windows: DataFrame, length: int, most_windows: int) -> tuple[l
     Blocks are halved each time.  At one start per block the shared bytes are the whole string,
     and equal windows collapse into one.
     """
+    fields = ["group", "key", "at", "first", "last", "bytes"]
     settled, fitting, block = [], [], 256
     while True:
         full = stored(windows.groupBy("group").count().where(F.col("count") > most_windows).select("group"), "full-groups")
         if full.isEmpty() or not block:
-            return settled, reduce(DataFrame.unionByName, [*fitting, windows])
-        fitting.append(windows.join(full, "group", "left_anti"))
+            return settled, reduce(DataFrame.unionByName, [*fitting, windows.select(*fields)])
+        fitting.append(windows.join(full, "group", "left_anti").select(*fields))
         low, high = F.col("first") - F.col("at"), F.col("last") - 1 - F.col("at")
         blocks = F.sequence(F.floor(low / block).cast("int"), F.floor(high / block).cast("int"))
         cut = windows.join(full, "group").withColumn("block", F.explode(blocks))
@@ -198,7 +199,6 @@ def _split_groups(windows: DataFrame, length: int, most_windows: int) -> tuple[l
         ).withColumn("content", F.xxhash64("bytes", F.col("first") - F.col("at")))
         spans, windows = _collapsed(stored(cut, "split-windows"))
         settled.append(spans)
-        windows = stored(windows, "distinct-windows")
         block //= 2
 
 
@@ -218,7 +218,9 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, most_windows: int
     groups = found.groupBy("anchor").agg(
         F.count("*").alias("windows"), (F.min("content") == F.max("content")).alias("equal")
     )
-    shared = stored(found.join(groups.where("windows > 1").drop("windows"), "anchor"), "shared-anchors")
+    # Stored first, so that the join can split the partition of an anchor that very many texts share.
+    groups = stored(groups.where("windows > 1").drop("windows"), "anchor-groups")
+    shared = stored(found.join(groups, "anchor"), "shared-anchors")
     settled, distinct = _collapsed(
         shared.where("NOT equal").drop("equal").withColumnRenamed("anchor", "group").withColumn("copies", F.lit(1).cast("bigint"))
     )
@@ -228,8 +230,9 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, most_windows: int
     windows = distinct.join(texts, "key").withColumn("bytes", part).dropDuplicates(["group", "content"])
     windows = stored(windows, "windows")
     more, windows = _split_groups(windows, length, most_windows)
-    compared = windows.select("group", "key", "at", "first", "last", "bytes").repartition("group").sortWithinPartitions("group")
-    compared = compared.mapInArrow(_group_spans(length, most_windows // 4), "key bigint, first int, last int")
+    compared = windows.repartition("group").sortWithinPartitions("group").mapInArrow(
+        _group_spans(length, most_windows // 4), "key bigint, first int, last int"
+    )
     every = reduce(DataFrame.unionByName, [shared.where("equal").select("key", "first", "last"), settled, *more, compared])
     spans = every.groupBy("key").agg(
         F.collect_set(F.struct("first", (F.col("last") + length - 1).alias("last"))).alias("spans")
