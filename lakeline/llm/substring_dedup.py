@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.llm.spans import without_spans
-from lakeline.llm.tables import text_bytes, unpacked, whole_row
+from lakeline.llm.tables import stored, text_bytes, unpacked, whole_row
 from lakeline.llm.text import ALPHANUMERIC, LOWER, WORD_MULTIPLIER, RunHash, Words, by_slice, byte_class, lists
 
 SENTENCE_END = byte_class((0x0A, 0x0A), (0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
@@ -85,6 +85,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
         .agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
         .where("documents > 1").select("digest", "keeper")
     )
+    # Stored first, so that the join can split the partition of a passage that very many texts share.
+    shared = stored(shared, "shared-passages")
     repeated = found.join(shared, "digest", "left").where(
         F.col("again") | (F.col("keeper").isNotNull() & ~F.col("keeper").eqNullSafe(F.col("doc_id")))
     )
