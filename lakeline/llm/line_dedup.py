@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeline.llm.tables import text_bytes, unpacked, whole_row
+from lakeline.llm.tables import stored, text_bytes, unpacked, whole_row
 
 SPACE = b" \t\n\x0b\x0c\r"
 
@@ -56,6 +56,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
         F.md5(text_bytes()).alias("id"), F.explode(distinct_keys(text_bytes())).alias("key")
     )
     common = keys.groupBy("key").count().where(F.col("count") >= min_documents).select("key")
+    # Stored first, so that the join can split the partition of a line that very many texts share.
+    common = stored(common, "common-lines")
     found = keys.join(common, "key").groupBy("id").agg(F.collect_set("key").alias("common"))
     rows = docs.select(whole_row(docs).alias("row"), F.md5(text_bytes()).alias("id"))
     cleaned = rows.join(found, "id", "left").select(
