@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WORD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -63,7 +63,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_for(base: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(int(base), 1 << max(21, int(size).bit_length()))
+    return _powers(int(base), 1 << max(20, int(size).bit_length()))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
