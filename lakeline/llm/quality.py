@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeline.llm.tables import text_bytes
+from lakeline.llm.tables import stored, text_bytes
 from lakeline.llm.text import RunHash, Words, by_slice, byte_class
 
 BUCKETS = 1 << 17
@@ -91,19 +91,24 @@ def _counted(texts: pa.Array) -> pa.Array:
 
 
 def fit_quality(
-    examples: DataFrame, most_examples: int = 2000, size: int = 8, epochs: int = 3, rate: float = 0.5, seed: int = 42
+    docs: DataFrame,
+    labels: DataFrame,
+    most_examples: int = 2000,
+    size: int = 8,
+    epochs: int = 3,
+    rate: float = 0.5,
+    seed: int = 42,
 ) -> QualityModel:
-    """Train on at most ``most_examples`` rows of ``text`` and ``label`` (0 or 1).
+    """Train on the whole texts of at most ``most_examples`` labelled documents.
 
-    The sample is the rows with the smallest hash of ``doc_id``, so it does not depend on how the
-    table is stored.  Rows with a NULL label are left out; without any example every text scores
-    one half.
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1).  The sample is the labels with the smallest
+    hash of ``doc_id``, so it does not depend on how the table is stored.  Rows with a NULL id or
+    label are left out; without any example every text scores one half.
     """
-    chosen = (
-        examples.where("label IS NOT NULL").select("doc_id", "label")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most_examples).distinct()
-    )
-    texts = examples.select("doc_id", "text").join(chosen, "doc_id")
+    known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "label")
+    chosen = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label").limit(most_examples)
+    # Stored, so that the planner sees how small the sample is and does not shuffle the texts.
+    texts = docs.select("doc_id", "text").join(stored(chosen.distinct(), "labelled-sample"), "doc_id")
     rows = texts.select(_counted(text_bytes()).alias("f"), "label", "doc_id").orderBy(F.xxhash64("doc_id"), "label")
     table = rows.select("f.buckets", "f.counts", "label").toArrow()
     buckets = [x.values.to_numpy() for x in table["buckets"]]

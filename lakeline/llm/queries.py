@@ -119,7 +119,7 @@ def held_out(doc_id: str = "doc_id"):
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A quality classifier trained on labelled documents outside the held-out fifth."""
     known = labels.select("doc_id", F.col("quality").alias("label"))
-    return fit_quality(docs.select("doc_id", "text").join(known, "doc_id").where(~held_out()))
+    return fit_quality(docs, known.where(~held_out()))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
