@@ -7,6 +7,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeline.llm.seeds import slot_filter, word_runs
 
@@ -30,10 +31,16 @@ NOTICES = [
     ("cc-by-sa", "creative commons attribution sharealike"),
     ("all-rights-reserved", "all rights reserved"),
 ]
-_SPANS = "array<struct<label: string, phrase: boolean, first_word: bigint, share: double>>"
+_SPAN = (
+    T.StructType()
+    .add("label", T.StringType())
+    .add("phrase", T.BooleanType())
+    .add("first_word", T.LongType())
+    .add("share", T.DoubleType())
+)
 
 
-@F.arrow_udf(_SPANS)
+@F.arrow_udf(T.ArrayType(_SPAN))
 def _verified(diagonals: pa.Array) -> pa.Array:
     """Merge each template's neighbouring diagonals and measure the share of it that is there."""
     out = []

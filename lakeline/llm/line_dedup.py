@@ -6,6 +6,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeline.llm.tables import stored, text_bytes, unpacked, whole_row
 
@@ -19,13 +20,15 @@ def line_key(line: bytes) -> bytes:
     return xxhash.xxh3_128_digest(line) if line else b""
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
 def distinct_keys(texts: pa.Array) -> pa.Array:
     keys = [list({line_key(line) for line in text.as_py().split(b"\n")} - {b""}) for text in texts]
     return pa.array(keys, pa.list_(pa.binary()))
 
 
-@F.arrow_udf("struct<text: string, n_lines: bigint, n_dropped: bigint>")
+@F.arrow_udf(
+    T.StructType().add("text", T.StringType()).add("n_lines", T.LongType()).add("n_dropped", T.LongType())
+)
 def without_lines(texts: pa.Array, common: pa.Array) -> pa.Array:
     out = []
     for text, keys in zip(texts, common, strict=True):

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeline.llm.tables import stored, text_bytes
 from lakeline.llm.text import RunHash, Words, by_slice, byte_class
@@ -73,7 +74,9 @@ class QualityModel:
         return score(text)
 
 
-@F.arrow_udf("struct<buckets: array<int>, counts: array<int>>")
+@F.arrow_udf(
+    T.StructType().add("buckets", T.ArrayType(T.IntegerType())).add("counts", T.ArrayType(T.IntegerType()))
+)
 def _counted(texts: pa.Array) -> pa.Array:
     """Distinct buckets of each whole text, with their counts."""
 
@@ -125,6 +128,8 @@ def train(
     A text's vector is the mean of its feature vectors.  Each step is scaled to the spread of the
     text's features, so long texts move the vectors as far as short ones.
     """
+    if not len(labels):
+        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     output, bias = random.uniform(-1, 1, (size, 2)), np.zeros(2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
@@ -19,7 +20,11 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-@F.arrow_udf("struct<kept: binary, removed: array<struct<first: int, last: int>>>")
+@F.arrow_udf(
+    T.StructType()
+    .add("kept", T.BinaryType())
+    .add("removed", T.ArrayType(T.StructType().add("first", T.IntegerType()).add("last", T.IntegerType())))
+)
 def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The bytes of each text outside the given spans, and the merged spans."""
     kept, removed = [], []
