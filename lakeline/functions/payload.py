@@ -27,6 +27,8 @@ WEATHER_PAYLOAD_DDL = (
 )
 
 MICROS_PER_DAY = 86_400_000_000
+# The first and last millisecond of the years 1 to 9999, which TIMESTAMP covers.
+FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 
 def payload_schema(ddl: str) -> T.StructType:
@@ -46,26 +48,33 @@ def parse_json(
     """Permissive JSON parse into a struct.
 
     NULL, empty or blank text gives a NULL struct.  Text that is not a JSON object (malformed,
-    truncated, an array, ``null``) gives a non-NULL struct of NULLs.  A field whose value does
+    truncated, an array, ``null``, an object followed by more text) gives a non-NULL struct of NULLs.  A field whose value does
     not fit its type is NULL while its siblings keep their values.  Names match exactly; unknown
     fields are ignored.  With ``corrupt_field`` the struct gains that STRING field, holding the
     raw text whenever the record did not parse cleanly.
     """
     col = F.col(text) if isinstance(text, str) else text
     struct = payload_schema(schema) if isinstance(schema, str) else schema
+    # The parser stops after the first object; as the only element of an array it must stand alone.
+    elements = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(T.StructType().add("_", "string")))
+    followed = (F.trim(col) != "") & (F.coalesce(F.size(elements), F.lit(0)) != 1)
+    whole = F.when(followed, F.lit("not one object")).otherwise(col)
     if corrupt_field is None:
-        return F.from_json(col, struct)
+        return F.from_json(whole, struct)
     with_corrupt = T.StructType(struct.fields + [T.StructField(corrupt_field, T.StringType())])
-    return F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": corrupt_field})
+    parsed = F.from_json(whole, with_corrupt, {"columnNameOfCorruptRecord": corrupt_field})
+    return F.when(followed, parsed.withField(corrupt_field, col)).otherwise(parsed)
 
 
 def event_time(epoch_ms: Column) -> Column:
     """Epoch milliseconds as a TIMESTAMP truncated toward zero to whole seconds.
 
     Pure integer arithmetic on the instant: independent of the session zone and of daylight
-    saving (1999 -> 00:00:01, -1500 -> 1969-12-31 23:59:59).
+    saving (1999 -> 00:00:01, -1500 -> 1969-12-31 23:59:59).  NULL outside the years 1 to 9999,
+    as for a value given in nanoseconds.
     """
-    return F.timestamp_millis(epoch_ms - epoch_ms % F.lit(1000))
+    held = F.when(epoch_ms.between(FIRST_MILLI, LAST_MILLI), epoch_ms)
+    return F.timestamp_millis(held - held % F.lit(1000))
 
 
 def enqueue_date(ts: Column) -> Column:

@@ -150,14 +150,14 @@ def main(argv: Sequence[str] | None = None) -> dict:
     parser.add_argument("--catalog", required=True)
     parser.add_argument("--schema", default="default")
     parser.add_argument("--model", required=True)
-    parser.add_argument("--input", required=True, help="table name or Parquet path of the rows")
-    parser.add_argument("--model-root", required=True, help="shared folder for saved models")
-    parser.add_argument("--runs-table", required=True, help="catalog table of run records")
+    parser.add_argument("--input", help="table name or Parquet path of the rows (default: flower_measurements)")
+    parser.add_argument("--model-root", help="shared folder for saved models (default: models in the warehouse)")
+    parser.add_argument("--runs-table", help="catalog table of run records (default: training_runs)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
-    rows = (
-        spark.read.parquet(args.input) if "/" in args.input else spark.read.table(args.input)
-    )
+    schema = f"{args.catalog}.{args.schema}"
+    source = args.input or f"{schema}.flower_measurements"
+    rows = spark.read.parquet(source) if "/" in source else spark.read.table(source)
     from lakeline.jobs.flowers import flower_dataset
 
     result = train_and_load(
@@ -167,8 +167,8 @@ def main(argv: Sequence[str] | None = None) -> dict:
         args.catalog,
         args.schema,
         args.model,
-        args.model_root,
-        args.runs_table,
+        args.model_root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/models",
+        args.runs_table or f"{schema}.training_runs",
     )
     print(json.dumps({k: v for k, v in result.run.items() if k != "started_at"}, default=str))
     return result.run

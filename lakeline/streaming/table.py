@@ -2,32 +2,31 @@
 
 A :class:`StreamingTable` is a catalog table over a folder written by Spark's file sink.  The
 sink's commit log and the query checkpoint make every micro-batch land exactly once, across
-restarts.  Rows are stored whether or not they pass the expectations; the per-batch counts are
-kept in a small log keyed by batch id, so a replayed batch is never counted twice.
+restarts.  Rows are stored whether or not they pass the expectations, so the counts are taken
+from the stored rows and cover every batch.
 
 A full refresh is honoured only when the table allows it (``pipelines.reset.allowed``); then the
-table's data folder and checkpoint are replaced together by fresh ones.  Nothing is deleted.
+table's data folder and checkpoint are replaced together by fresh ones.  Nothing is deleted.  The
+catalog holds the table's properties and current folder, so any process can continue it.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeline.session import sql_conf
 from lakeline.sinks.tables import ensure_schema
-from lakeline.streaming.expectations import Expectation, metrics_to_rows, observe_expectations
+from lakeline.streaming.expectations import Expectation, expectation_report
 
 log = logging.getLogger(__name__)
 
 RESET_ALLOWED = "pipelines.reset.allowed"
-PROGRESS_KEPT = 100_000
-_METRICS_SCHEMA = "generation INT, batch_id BIGINT, rule STRING, passed BIGINT, failed BIGINT"
 
 
 def _sql_type(dtype: T.DataType) -> str:
@@ -49,8 +48,8 @@ def _quote(text: str) -> str:
 class StreamingTable:
     """An append-only table fed by one stream, with one checkpoint.
 
-    ``root`` is a folder on shared storage owned by this table; data, checkpoint and the
-    expectation log live in numbered generations under it.
+    ``root`` is a folder on shared storage owned by this table; data and checkpoint live in
+    numbered generations under it.
     """
 
     name: str
@@ -64,10 +63,6 @@ class StreamingTable:
     columns: list[str] = field(default_factory=list)
     schema: T.StructType | None = None
 
-    @property
-    def reset_allowed(self) -> bool:
-        return str(self.properties.get(RESET_ALLOWED, "true")).lower() != "false"
-
     @property
     def location(self) -> str:
         return f"{self.root}/g{self.generation}/data"
@@ -76,9 +71,21 @@ class StreamingTable:
     def checkpoint(self) -> str:
         return f"{self.root}/g{self.generation}/checkpoint"
 
-    @property
-    def metrics_location(self) -> str:
-        return f"{self.root}/expectations"
+    def _continue(self, spark: SparkSession) -> bool:
+        """Take over what the catalog knows of the table; false if it has none."""
+        if not spark.catalog.tableExists(self.name):
+            return False
+        known = describe(spark, self.name)
+        self.comment = self.comment or known["comment"] or ""
+        self.properties = {**self.properties, **known["properties"]}
+        self.partition_cols = self.partition_cols or known["partition_cols"]
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").collect()
+        if found := re.search(r"/g(\d+)/data/?$", rows[0]["data_type"] if rows else ""):
+            self.generation = int(found[1])
+        if self.schema is None:
+            self.schema = spark.read.table(self.name).schema
+            self.columns = self.schema.names
+        return True
 
     def create(self, spark: SparkSession, schema: T.StructType) -> None:
         """Register the table (comment, properties, partitioning) if it does not exist."""
@@ -99,16 +106,10 @@ class StreamingTable:
 
     def _start(self, stream: DataFrame, trigger: dict):
         spark = stream.sparkSession
-        if not self.columns:
-            self.create(spark, stream.schema)
-        self._metric = f"expect_{abs(hash((self.name, self.generation))) % 10**8}"
-        df = (
-            observe_expectations(stream, self.expectations, self._metric)
-            if self.expectations
-            else stream
-        )
+        self._continue(spark)
+        self.create(spark, stream.schema)
         writer = (
-            df.writeStream.format(self.format)
+            stream.writeStream.format(self.format)
             .option("path", self.location)
             .option("checkpointLocation", self.checkpoint)
             .outputMode("append")
@@ -116,12 +117,11 @@ class StreamingTable:
         )
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
-        # Keep the progress of every batch until it is recorded, so no batch's counts are missed.
-        with sql_conf(spark, spark__sql__streaming__numRecentProgressUpdates=str(PROGRESS_KEPT)):
-            return writer.start()
+        return writer.start()
 
     def run(self, stream: DataFrame, timeout_s: float | None = None) -> int:
-        """Consume everything available now, append it, and return the batches run."""
+        """Consume everything available now and append it; returns how many micro-batches the
+        table has taken since it was created or last refreshed."""
         spark = stream.sparkSession
         query = self._start(stream, {"availableNow": True})
         try:
@@ -131,67 +131,42 @@ class StreamingTable:
         finally:
             if query.isActive:
                 query.stop()
-        progress = query.recentProgress
-        self._log_expectations(spark, progress, self._metric)
         self.refresh_partitions(spark)
-        return sum(1 for p in progress if p.numInputRows > 0)
+        last = query.lastProgress
+        return last.batchId + 1 if last else 0
 
     def start(self, stream: DataFrame, processing_time: str = "1 minute"):
         """Run continuously, one micro-batch per ``processing_time``; returns the query.
 
-        Call :meth:`record_progress` now and then (and after stopping) to log expectation
-        counts; a batch logged twice is still counted once.
+        Call :meth:`refresh_partitions` now and then (and after stopping), so that readers of the
+        catalog table see new dates.
         """
         return self._start(stream, {"processingTime": processing_time})
 
-    def record_progress(self, spark: SparkSession, query) -> None:
-        """Log the expectation counts of the query's batches so far and register partitions."""
-        self._log_expectations(spark, query.recentProgress, self._metric)
-        self.refresh_partitions(spark)
-
     def refresh_partitions(self, spark: SparkSession) -> None:
         """Register date folders written since the last call, for readers of the catalog table."""
         if self.partition_cols:
             spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
-    def _log_expectations(self, spark: SparkSession, progress, metric_name: str) -> None:
-        rows = []
-        for p in progress:
-            metrics = (p.observedMetrics or {}).get(metric_name)
-            if metrics is None or p.numInputRows == 0:
-                continue
-            values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-            for rule, passed, failed in metrics_to_rows(values, self.expectations):
-                rows.append((self.generation, int(p.batchId), rule, passed, failed))
-        if rows:
-            spark.createDataFrame(rows, _METRICS_SCHEMA).write.mode("append").parquet(
-                self.metrics_location
-            )
-
     def read(self, spark: SparkSession) -> DataFrame:
         """The committed rows, in the stream's column order.
 
         Reading the folder through the sink's commit log skips files of unfinished batches.
         """
-        reader = spark.read.format(self.format)
-        if self.schema is not None:
+        if self.schema is None and not self._continue(spark):
+            raise ValueError(f"{self.name} does not exist")
+        try:
             # The stored types, partition column included, rather than inferred ones.
-            reader = reader.schema(self.schema)
-        df = reader.load(self.location)
-        return df.select(*self.columns) if self.columns else df
+            df = spark.read.format(self.format).schema(self.schema).load(self.location)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            df = spark.createDataFrame([], self.schema)  # nothing has arrived yet
+        return df.select(*[f"`{c}`" for c in self.columns])
 
     def expectation_report(self, spark: SparkSession) -> DataFrame:
-        """``(rule, passed, failed)`` summed over every committed batch, each counted once."""
-        logged = spark.read.schema(_METRICS_SCHEMA).parquet(self.metrics_location)
-        current = logged.filter(F.col("generation") == self.generation)
-        once = current.dropDuplicates(["generation", "batch_id", "rule"])
-        order = {e.name: i for i, e in enumerate(self.expectations)}
-        rank = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
-        return (
-            once.groupBy("rule")
-            .agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
-            .orderBy(rank[F.col("rule")])
-        )
+        """``(rule, passed, failed)`` over all stored rows."""
+        return expectation_report(self.read(spark), self.expectations)
 
     def full_refresh(self, spark: SparkSession) -> bool:
         """Reset data and checkpoint together, or refuse when the table forbids it.
@@ -199,15 +174,16 @@ class StreamingTable:
         Returns whether a reset happened.  A refused refresh changes nothing, so the next run
         resumes from the checkpoint and ingests nothing twice.
         """
-        if not self.reset_allowed:
+        if not self._continue(spark):
+            return False
+        if self.properties.get(RESET_ALLOWED, "true").lower() == "false":
             log.info("full refresh of %s refused: %s=false", self.name, RESET_ALLOWED)
             return False
-        schema = spark.read.table(self.name).schema
         self.generation += 1
         # The table is external, so dropping it removes only the catalog entry (and its
         # partition list); it is registered again over the fresh, empty generation.
         spark.sql(f"DROP TABLE {self.name}")
-        self.create(spark, T.StructType([schema[c] for c in self.columns] if self.columns else schema.fields))
+        self.create(spark, self.schema)
         return True
 
 

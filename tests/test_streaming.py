@@ -122,8 +122,8 @@ def test_continuous_mode_counts_each_batch_once(spark, sf_small):
     query = table.start(stream, "1 second")
     try:
         query.processAllAvailable()
-        table.record_progress(spark, query)
-        table.record_progress(spark, query)
+        table.refresh_partitions(spark)
+        table.refresh_partitions(spark)
     finally:
         query.stop()
     batch = telemetry.parse_weather(spark.read.parquet(f"{sf_small}/{telemetry.WEATHER_TOPIC}.parquet"))
