@@ -205,6 +205,6 @@ WHERE epoch(gap_end)::BIGINT - epoch(gap_start)::BIGINT > 3600
 DEVICE_UPTIME_DAILY_SQL = f"""
 SELECT device_id, CAST(timezone('UTC', iot_event_timestamp) AS DATE) AS event_date,
        count(DISTINCT epoch_us(iot_event_timestamp) // 3600000000) AS hours_with_readings,
-       count(*) AS readings
+       count(DISTINCT (partition, "offset")) AS readings
 FROM {_DEVICE_EVENTS} WHERE iot_event_timestamp IS NOT NULL GROUP BY 1, 2
 """

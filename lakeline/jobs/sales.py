@@ -18,8 +18,7 @@ from lakeline.operators.conform import conform, load_schema
 from lakeline.operators.dedupe import latest_per_key, next_value_per_key
 from lakeline.operators.join import join_dimension
 from lakeline.operators.rows import filter_rows
-from lakeline.plans import composed
-from lakeline.plans.spec import SPEC_DIR, run_spec
+from lakeline.plans.spec import SPEC_DIR, Spec, run_spec, transform, write_spec
 from lakeline.session import fresh_schema, work_dir
 from lakeline.sinks.tables import write_path
 from lakeline.sources.files import read_table
@@ -77,31 +76,26 @@ def sales_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table)
 
 
-def sales_composed_spec(landing: str) -> dict:
-    """The sales load as callables: rank, drop, filter, then table ``sales`` (no conform)."""
-    return {
-        "read_source": composed.read_file(f"{landing}/*", "parquet"),
-        "transform": [
-            composed.transform_rank(SALES_KEYS, SALES_ORDER),
-            composed.transform_select(drop=SALES_DROPPED),
-            composed.transform_filter(SALES_CONDITION),
-        ],
-        "write_target": composed.write_to_table("overwrite", "sales"),
-    }
+# The sales load with its steps as functions; it neither conforms nor renames.
+SALES_PIPELINE = Spec(
+    "sales",
+    steps=[
+        lambda df: latest_per_key(df, SALES_KEYS, SALES_ORDER),
+        lambda df: select_except(df, SALES_DROPPED),
+        lambda df: filter_rows(df, SALES_CONDITION),
+    ],
+)
 
 
 def sales_composed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the sales input, run the composed sales pipeline, and read ``sales`` back."""
-    landing = export_sales_source(spark, tables_dir, work_dir(spark, "sales-source"))
+    """Run the sales pipeline over the joined input and read its table ``sales`` back."""
     catalog, schema = fresh_schema(spark, "sales").split(".")
-    table = composed.process(spark, sales_composed_spec(landing), catalog, schema)
-    return read_table(spark, table)
+    return read_table(spark, write_spec(spark, SALES_PIPELINE, catalog, schema, rows=sales_input(spark, tables_dir)))
 
 
 def sales_pipeline_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The composed sales steps over the joined input without writing (the flagship plan)."""
-    df = sales_input(spark, tables_dir)
-    return composed.apply_transforms(df, sales_composed_spec("unused")["transform"])
+    """The rows of the sales pipeline without writing them."""
+    return transform(sales_input(spark, tables_dir), SALES_PIPELINE)
 
 
 def catalog_line_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -521,7 +521,10 @@ def device_reading_gaps(spark: SparkSession, tables_dir: str, longer_than: int =
 
 
 def device_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per device and UTC event date, the hours with at least one reading and the readings."""
+    """Per device and UTC event date, the hours with at least one reading and the readings.
+
+    A record that the topic delivered again is one reading.
+    """
     bronze = parse_device(read_input(spark, tables_dir, DEVICE_TOPIC))
     ts = F.col("iot_event_timestamp")
     micros = F.unix_micros(ts)
@@ -530,7 +533,10 @@ def device_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("parsed_records").getField("device_id").alias("device_id"),
         enqueue_date(ts).alias("event_date"),
         hour.cast("bigint").alias("hour"),
+        "partition",
+        "offset",
     ).filter(F.col("event_date").isNotNull())
     return events.groupBy("device_id", "event_date").agg(
-        F.countDistinct("hour").alias("hours_with_readings"), F.count(F.lit(1)).alias("readings")
+        F.countDistinct("hour").alias("hours_with_readings"),
+        F.countDistinct("partition", "offset").alias("readings"),
     )

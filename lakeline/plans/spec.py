@@ -15,6 +15,12 @@ A spec is YAML (optionally nested under a top-level ``spec:`` key)::
 beside the spec (``<name>.schema.json`` in Spark's JSON form, or ``<name>.schema.ddl``) is
 applied after the steps.  Every step is validated before anything is read, and the bad step is
 named.  Steps are never reordered: a filter written after a rank stays after it.
+
+Python callers fill the same :class:`Spec`; its steps may then be any functions from a DataFrame
+to a DataFrame, and its rows may come from a DataFrame instead of files::
+
+    spec = Spec("sales", steps=[lambda df: latest_per_key(df, ["item"], ["sold_at"]), my_function])
+    write_spec(spark, spec, "spark_catalog", "shop", rows=joined)
 """
 
 from __future__ import annotations
@@ -50,10 +56,10 @@ class SpecError(ValueError):
 @dataclass
 class Spec:
     name: str
-    source_format: str
-    source_path: str
-    steps: list[dict]
-    mode: str
+    source_format: str = "parquet"
+    source_path: str = ""
+    steps: list[Mapping | Step] = field(default_factory=list)
+    mode: str = "overwrite"
     source_options: dict = field(default_factory=dict)
     target_format: str = "parquet"
     schema: T.StructType | None = None
@@ -166,7 +172,7 @@ def load_spec(
 def transform(df: DataFrame, spec: Spec) -> DataFrame:
     """Apply the spec's steps in the order written, then its schema when it has one."""
     for step in spec.steps:
-        df = df.transform(build_step(step))
+        df = df.transform(step if callable(step) else build_step(step))
     return conform(df, spec.schema) if spec.schema is not None else df
 
 
@@ -185,10 +191,25 @@ def run_spec(
     Target: ``<catalog>.<schema>.<name>_<suffix>`` in the spec's save mode.
     """
     spec = load_spec(spec_name, spec_dir, variables)
+    if target_format:
+        spec.target_format = target_format
+    return write_spec(spark, spec, catalog, schema, suffix)
+
+
+def write_spec(
+    spark: SparkSession,
+    spec: Spec,
+    catalog: str,
+    schema: str,
+    suffix: str | None = None,
+    rows: DataFrame | None = None,
+) -> str:
+    """Apply a spec to its source files, or to ``rows``, and return the written table's name."""
     target = table_name(catalog, schema, spec.name, suffix)
-    log.info("spec %s: %s -> %s", spec_name, spec.source_path, target)
-    df = read_files(spark, spec.source_path, spec.source_format, spec.source_options)
-    write_table(transform(df, spec), target, spec.mode, target_format or spec.target_format)
+    if rows is None:
+        rows = read_files(spark, spec.source_path, spec.source_format, spec.source_options)
+    log.info("spec %s: %s -> %s", spec.name, spec.source_path or "rows", target)
+    write_table(transform(rows, spec), target, spec.mode, spec.target_format)
     return target
 
 

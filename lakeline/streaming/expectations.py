@@ -1,14 +1,12 @@
 """Expectations: named SQL predicates whose violations are counted while rows are kept.
 
-For a batch, :func:`expectation_report` computes ``(rule, passed, failed)`` in one aggregate
-pass (partial counts per partition, one tiny merge).  For a stream, :func:`observe_expectations`
-attaches the same counts as observed metrics of every micro-batch; the streaming table sums
-them per batch id.
+The counts take one aggregate pass (partial counts per partition, one tiny merge), over a batch
+or over the stored rows of a streaming table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,19 +58,3 @@ def expectation_report(df: DataFrame, expectations: Sequence[Expectation]) -> Da
         for i, e in enumerate(expectations)
     ]
     return counts.select(F.inline(F.array(*rows)))
-
-
-def observe_expectations(
-    df: DataFrame, expectations: Sequence[Expectation], name: str = "expectations"
-) -> DataFrame:
-    """``df`` unchanged, with per-rule pass/fail counts reported as observed metrics."""
-    return df.observe(name, *_count_columns(expectations))
-
-
-def metrics_to_rows(
-    metrics: dict, expectations: Sequence[Expectation]
-) -> Iterable[tuple[str, int, int]]:
-    """Observed-metric values of one batch as ``(rule, passed, failed)`` tuples."""
-    for i, e in enumerate(expectations):
-        passed, failed = _metric_names(i)
-        yield e.name, int(metrics.get(passed, 0)), int(metrics.get(failed, 0))

@@ -3,8 +3,7 @@ import yaml
 from pyspark.sql import functions as F
 
 from lakeline.jobs import customers, sales
-from lakeline.plans import composed
-from lakeline.plans.spec import SpecError, load_spec, parse_spec, run_spec, transform
+from lakeline.plans.spec import Spec, SpecError, load_spec, parse_spec, run_spec, transform, write_spec
 from lakeline.session import fresh_schema
 
 
@@ -65,7 +64,7 @@ def test_customer_spec_one_row_per_key(spark, sf_mid):
     assert out.groupBy("c_custkey").count().filter("count > 1").count() == 0
     assert out.filter(F.col("c_dummy").isNotNull() | F.col("_rescued_data").isNotNull()).count() == 0
     comments = {f.name: f.metadata.get("comment") for f in out.schema.fields}
-    assert comments["c_custkey"] == "Unique identifier for each customer."
+    assert comments["c_custkey"] == "Customer number; one row per number after the load."
     # every surviving row is one of its key's input rows, conformed
     conformed = customers.conform_customer_schema(spark, sf_mid)
     assert out.exceptAll(conformed).count() == 0
@@ -76,8 +75,7 @@ def test_spec_and_composed_pipelines_agree(spark, sf_mid, tmp_path):
     spec = load_spec("sales", variables={"source_root": landing})
     spec.schema = None
     from_spec = transform(spark.read.parquet(f"{landing}/*"), spec)
-    steps = sales.sales_composed_spec(landing)["transform"]
-    from_calls = composed.apply_transforms(spark.read.parquet(f"{landing}/*"), steps)
+    from_calls = transform(spark.read.parquet(f"{landing}/*"), sales.SALES_PIPELINE)
     assert from_spec.columns == from_calls.columns
     assert from_spec.exceptAll(from_calls).count() == 0
     assert from_calls.exceptAll(from_spec).count() == 0
@@ -86,12 +84,9 @@ def test_spec_and_composed_pipelines_agree(spark, sf_mid, tmp_path):
 def test_user_function_between_steps(spark, sf_small):
     catalog, schema = fresh_schema(spark, "t").split(".")
     tag = lambda df: df.withColumn("tagged", F.lit(True))
-    spec = {
-        "read_source": composed.read_file(f"{sf_small}/product_versions.parquet"),
-        "transform": [composed.transform_select(columns=["i_item_sk", "i_item_id"]), tag],
-        "write_target": composed.write_to_table("overwrite", "items"),
-    }
-    name = composed.process(spark, spec, catalog, schema)
+    columns = {"type": "select", "columns": ["i_item_sk", "i_item_id"]}
+    spec = Spec("items", source_path=f"{sf_small}/product_versions.parquet", steps=[columns, tag])
+    name = write_spec(spark, spec, catalog, schema)
     assert spark.read.table(name).columns == ["i_item_sk", "i_item_id", "tagged"]
 
 
