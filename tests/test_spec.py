@@ -48,7 +48,7 @@ def test_missing_transform_means_no_steps():
     assert parse_spec(raw, {"root": "/r"}).steps == []
 
 
-def test_shipped_specs_load():
+def test_shipped_specs_load(spark):
     customer = load_spec("customer", variables={"source_root": "/in"})
     assert customer.source_path == "/in/crm_customers*.parquet"
     assert [f.name for f in customer.schema.fields][-2:] == ["age", "_rescued_data"]
