@@ -12,16 +12,18 @@ from lakeline.llm.tables import stored, text_bytes, unpacked, whole_row
 from lakeline.llm.text import ALPHANUMERIC, LOWER, WORD_MULTIPLIER, RunHash, Words, by_slice, byte_class, lists
 
 SENTENCE_END = byte_class((0x0A, 0x0A), (0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
-CAPITAL = byte_class((0x41, 0x5A))
+# One in so many pairs of neighbouring words starts a new unit within a sentence.
+PAIRS_EACH = 8
 
 
 def passages(text: Column, least_words: int) -> Column:
     """Digests of the passages of each text: ``digest``, ``first``, ``last``, ``again``.
 
-    A passage starts with each sentence, line or first capitalised word and runs to the end of
-    the sentence that completes ``least_words`` words.  Words are compared without case and
-    punctuation.  ``first`` and ``last`` are byte offsets in the text, the end exclusive;
-    ``again`` marks a passage that the same text already had.
+    Units start with each sentence and line, and before the word pairs whose hash is a multiple
+    of ``PAIRS_EACH``, so a passage with other punctuation is still cut alike.  A passage starts
+    with each unit and runs to the end of the unit that completes ``least_words`` words.  Words
+    are cut and compared without case and punctuation.  ``first`` and ``last`` are byte offsets
+    in the text, the end exclusive; ``again`` marks a passage that the same text already had.
     """
     kind = pa.list_(
         pa.struct([("digest", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("again", pa.bool_())])
@@ -31,19 +33,19 @@ def passages(text: Column, least_words: int) -> Column:
         words = Words(data, offsets, ALPHANUMERIC)
         ended = np.concatenate([[0], np.cumsum(SENTENCE_END[data])])
         count = len(words.starts)
+        hashes = RunHash(LOWER[data]).of(words.starts, words.ends)
+        runs = RunHash(hashes, WORD_MULTIPLIER)
         opens = np.zeros(count + 1, bool)
         opens[words.bounds] = True
         opens[1:count] |= ended[words.starts[1:]] > ended[words.ends[:-1]]
-        capital = CAPITAL[data[words.starts]]
-        opens[1:count] |= capital[1:] & ~capital[:-1]
+        opens[: max(0, count - 1)] |= runs.rolling(2) % np.uint64(PAIRS_EACH) == 0
         units = np.flatnonzero(opens)
-        hashes = RunHash(LOWER[data]).of(words.starts, words.ends)
         first = units[units < count]
         end = units[np.minimum(np.searchsorted(units, first + least_words), len(units) - 1)]
         text_of = np.searchsorted(words.bounds, first, "right") - 1
         long_enough = (end - first >= least_words) & (end <= words.bounds[text_of + 1])
         first, end, text_of = first[long_enough], end[long_enough], text_of[long_enough]
-        digests = RunHash(hashes, WORD_MULTIPLIER).of(first, end).view(np.int64)
+        digests = runs.of(first, end).view(np.int64)
         # A passage reaches to the next word, or to the end of its text.
         after = np.append(words.starts, len(data))[end]
         after = np.minimum(after, offsets[text_of + 1])

@@ -140,6 +140,15 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
         assert row["text"].encode() == kept + whole[at:]
 
 
+def test_repeated_passage_is_found_in_other_punctuation(spark):
+    rng = random.Random(5)
+    shared = sentences(rng, 12).replace(".", "").lower()
+    texts = [f"{sentences(rng, 3)} {shared}", f"{sentences(rng, 3)} {shared.replace('a', 'A').replace(' ', '; ')} {sentences(rng, 3)}"]
+    rows = {r["doc_id"]: r for r in drop_repeated_passages(table(spark, texts)).collect()}
+    assert rows[0]["text"] == texts[0]
+    assert sum(last - first for first, last in rows[1]["removed"]) > 0.6 * len(shared)
+
+
 def test_license_phrases_and_edited_notices(spark):
     notice = (
         "Redistribution and use in source and binary forms, with or without any modification, are permitted "
