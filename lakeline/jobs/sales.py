@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.jobs import read_input
 from lakeline.operators.columns import select_columns, select_except
 from lakeline.operators.conform import conform, load_schema
-from lakeline.operators.dedupe import latest_per_key, next_value_per_key
+from lakeline.operators.dedupe import latest_per_key
 from lakeline.operators.join import join_dimension
 from lakeline.operators.rows import filter_rows
 from lakeline.plans.spec import SPEC_DIR, Spec, run_spec, transform, write_spec
@@ -235,44 +235,30 @@ FROM ({sales_bronze_sql()}) GROUP BY 1, 2
 
 
 def item_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consecutive versions of an item id (by record start date) whose current price changed.
+    """Consecutive priced versions of an item id (by record start date) whose price changed.
 
-    The successor search is bucketed by start year, so an item with a long history is not
-    ordered whole in one task.
+    A version without a price says nothing about it and is passed over, so the versions around it
+    are compared.  Versions that share a start date are ordered by price.
     """
-    items = read_input(spark, tables_dir, "product_versions")
-    year = F.year("i_rec_start_date")
-    nxt = next_value_per_key(items, "i_item_id", "i_rec_start_date", year, "next_start")
-    prices = items.select("i_item_id", "i_rec_start_date", "i_current_price")
-    old = prices.alias("o")
-    new = prices.alias("n")
-    pairs = nxt.alias("x").join(
-        old,
-        (F.col("x.i_item_id") == F.col("o.i_item_id"))
-        & (F.col("x.i_rec_start_date") == F.col("o.i_rec_start_date")),
-    ).join(
-        new,
-        (F.col("x.i_item_id") == F.col("n.i_item_id"))
-        & (F.col("x.next_start") == F.col("n.i_rec_start_date")),
-    )
-    changed = pairs.filter(~F.col("o.i_current_price").eqNullSafe(F.col("n.i_current_price")))
-    return changed.select(
-        F.col("x.i_item_id").alias("i_item_id"),
-        F.col("o.i_rec_start_date").alias("from_start_date"),
-        F.col("n.i_rec_start_date").alias("to_start_date"),
-        F.col("o.i_current_price").alias("old_price"),
-        F.col("n.i_current_price").alias("new_price"),
+    items = read_input(spark, tables_dir, "product_versions").where(
+        "i_item_id IS NOT NULL AND i_rec_start_date IS NOT NULL AND i_current_price IS NOT NULL"
     )
+    versions = Window.partitionBy("i_item_id").orderBy("i_rec_start_date", "i_current_price")
+    return items.select(
+        "i_item_id",
+        F.col("i_rec_start_date").alias("from_start_date"),
+        F.lead("i_rec_start_date").over(versions).alias("to_start_date"),
+        F.col("i_current_price").alias("old_price"),
+        F.lead("i_current_price").over(versions).alias("new_price"),
+    ).where("old_price != new_price")
 
 
 ITEM_PRICE_CHANGES_SQL = """
-WITH v AS (SELECT i_item_id, i_rec_start_date, i_current_price FROM product_versions),
-n AS (SELECT i_item_id, i_rec_start_date,
-             lead(i_rec_start_date) OVER (PARTITION BY i_item_id ORDER BY i_rec_start_date) AS next_start
-      FROM (SELECT DISTINCT i_item_id, i_rec_start_date FROM v))
-SELECT n.i_item_id, o.i_rec_start_date AS from_start_date, w.i_rec_start_date AS to_start_date,
-       o.i_current_price AS old_price, w.i_current_price AS new_price
-FROM n JOIN v o ON n.i_item_id = o.i_item_id AND n.i_rec_start_date = o.i_rec_start_date
-       JOIN v w ON n.i_item_id = w.i_item_id AND n.next_start = w.i_rec_start_date
-WHERE o.i_current_price IS DISTINCT FROM w.i_current_price
+SELECT * FROM (
+    SELECT i_item_id, i_rec_start_date AS from_start_date, lead(i_rec_start_date) OVER v AS to_start_date,
+           i_current_price AS old_price, lead(i_current_price) OVER v AS new_price
+    FROM product_versions
+    WHERE i_item_id IS NOT NULL AND i_rec_start_date IS NOT NULL AND i_current_price IS NOT NULL
+    WINDOW v AS (PARTITION BY i_item_id ORDER BY i_rec_start_date, i_current_price))
+WHERE old_price <> new_price
 """

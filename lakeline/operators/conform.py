@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Spark's own field-metadata key for a CHAR(n) / VARCHAR(n) column stored as a plain string.
-CHAR_VARCHAR_KEY = "__CHAR_VARCHAR_TYPE_STRING"
+# Field-metadata key for the declared CHAR(n) / VARCHAR(n) of a column stored as a plain string.
+# Spark gives it no meaning, so every reader of a stored table gets the text unpadded.
+DECLARED_TYPE_KEY = "declared_type"
 
 
 def _chars_as_metadata(dtype: T.DataType) -> tuple[T.DataType, str | None]:
@@ -30,7 +31,7 @@ def chars_to_metadata(schema: T.StructType) -> T.StructType:
         dtype, marker = _chars_as_metadata(f.dataType)
         meta = dict(f.metadata or {})
         if marker:
-            meta[CHAR_VARCHAR_KEY] = marker
+            meta[DECLARED_TYPE_KEY] = marker
         fields.append(T.StructField(f.name, dtype, f.nullable, meta))
     return T.StructType(fields)
 

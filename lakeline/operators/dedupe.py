@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 def dedupe_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly one (arbitrary) input row per distinct key; NULL keys form one group.
 
-    Planned as a hash aggregate with a map-side partial step, so a hot key is collapsed on every
-    input partition before the shuffle.
+    Planned as an aggregate with a map-side partial step, so a hot key is collapsed on every input
+    partition before the shuffle.  It is a hash aggregate where the keys are all the columns, and
+    a sort aggregate where a text or binary column is carried along.
     """
     cols = list(columns or [])
     if not cols:
@@ -61,12 +62,15 @@ def latest_per_key(
 
 def _latest_by_aggregate(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     # A struct compares field by field with NULL lowest, so its max is the first row in
-    # "descending, NULLs last" order.
+    # "descending, NULLs last" order.  A single column's plain max is the same value, and Spark
+    # keeps it in a hash aggregate where a struct needs a sort.
+    single = len(order) == 1
+    leader = F.col(order[0]) if single else F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
     best = _unused_name(df, "_latest_best")
     renamed = {k: _unused_name(df, f"_latest_key{i}") for i, k in enumerate(keys)}
     top = (
         df.groupBy(*keys)
-        .agg(F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])).alias(best))
+        .agg(F.max(leader).alias(best))
         .select(*[F.col(k).alias(renamed[k]) for k in keys], best)
     )
     on = None
@@ -76,7 +80,7 @@ def _latest_by_aggregate(df: DataFrame, keys: list[str], order: list[str]) -> Da
     joined = df.join(top, on, "inner")
     keep = None
     for i, c in enumerate(order):
-        cond = df[c].eqNullSafe(F.col(best).getField(f"o{i}"))
+        cond = df[c].eqNullSafe(F.col(best) if single else F.col(best).getField(f"o{i}"))
         keep = cond if keep is None else keep & cond
     return joined.filter(keep).select(*[df[c] for c in df.columns])
 

@@ -7,10 +7,10 @@ file passes through the driver.  Row 1 is the header and is not output.
 
 * With a schema, cells bind by position; a blank or absent cell is NULL, a date cell bound to
   STRING becomes ``yyyy-MM-dd HH:mm:ss``, a number bound to INT is truncated (1.5 gives 1), and
-  a row wider than the schema is an error.
+  text that is no number where one is needed, or a row wider than the schema, is an error.
 * Without one, the columns are the cleaned headers (spaces and '%' removed) and every cell is
-  text: stored number text, date cells as above.  The distinct headers are gathered first (a
-  small, bounded set) so the output schema is known before the rows are read.
+  text: stored number text, date cells as above.  The headers are compared first, so the output
+  schema is known before the rows are read.
 
 :class:`WorkbookDataSource` offers the same reader as ``spark.read.format("xlsx")`` for files on
 a path every executor can open, with one input partition per workbook.
@@ -21,6 +21,7 @@ from __future__ import annotations
 import glob
 import os
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,26 +42,30 @@ EMPLOYEE_SCHEMA_DDL = (
 HEADER_SCHEMA = "path STRING, position INT, header STRING"
 
 
-def _to_number(text: str) -> float | None:
+def _to_number(cell: Cell) -> Decimal:
+    """The exact number in a cell; anything else is an error, 'nan' and infinity included."""
     try:
-        return float(text.strip())
-    except ValueError:
-        return None
+        number = Decimal(cell.text.strip()) if cell.kind in ("number", "text") else None
+    except InvalidOperation:
+        number = None
+    if number is None or not number.is_finite() or number.adjusted() > 308:
+        raise ValueError(f"{cell.text!r} is not a number")
+    return number
 
 
 def convert_cell(cell: Cell | None, dtype: T.DataType):
-    """A cell's value for a Spark type; blank gives None."""
+    """A cell's value for a Spark type; blank gives None, text that is no number is an error where
+    one is needed."""
     if cell is None:
         return None
     if isinstance(dtype, T.StringType):
         return cell.text
+    if not cell.text.strip():
+        return None
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        if cell.kind == "bool":
-            return int(cell.text == "1")
-        num = _to_number(cell.text) if cell.kind in ("number", "text") else None
-        return int(num) if num is not None and num == num else None
+        return int(cell.text == "1") if cell.kind == "bool" else int(_to_number(cell))
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return _to_number(cell.text) if cell.kind in ("number", "text") else None
+        return float(_to_number(cell))
     if isinstance(dtype, T.BooleanType):
         if cell.kind == "bool":
             return cell.text == "1"
@@ -77,10 +82,16 @@ def rows_of_workbook(path: str, content: bytes, schema: T.StructType) -> Iterato
     """Data rows of one workbook bound by position to ``schema``."""
     _, rows = header_and_rows(content)
     width = len(schema.fields)
-    for row in rows:
+    for number, row in enumerate(rows, 1):
         if row and max(row) >= width:
             raise ValueError(f"{path}: a row has {max(row) + 1} cells, the schema {width}")
-        yield tuple(convert_cell(row.get(i), f.dataType) for i, f in enumerate(schema.fields))
+        values = []
+        for i, field in enumerate(schema.fields):
+            try:
+                values.append(convert_cell(row.get(i), field.dataType))
+            except ValueError as error:
+                raise ValueError(f"{path}: data row {number}, column {i + 1} ({field.name}): {error}") from None
+        yield tuple(values)
 
 
 OUTPUT_CHUNK_ROWS = 10_000
@@ -92,16 +103,17 @@ def _parse_batches(schema: T.StructType):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Input batches are capped in bytes by Spark; output is flushed in bounded chunks so a
         # task never holds more than one chunk of parsed rows.
+        # Columns of Python objects keep long integers exact beside blanks.
         out: list[tuple] = []
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 for row in rows_of_workbook(path, bytes(content), schema):
                     out.append(row)
                     if len(out) >= OUTPUT_CHUNK_ROWS:
-                        yield pd.DataFrame.from_records(out, columns=names)
+                        yield pd.DataFrame(out, columns=names, dtype=object)
                         out = []
         if out:
-            yield pd.DataFrame.from_records(out, columns=names)
+            yield pd.DataFrame(out, columns=names, dtype=object)
 
     return parse
 
@@ -159,14 +171,14 @@ def _clean(header) -> "F.Column":
 
 
 def check_header_clashes(headers: DataFrame) -> None:
-    """Fail when two headers of one sheet clean to the same name (case-insensitively).
+    """Fail when two headers of one sheet clean to the same name; blank cells are no headers.
 
     One aggregate over the header cells; at most one offending sheet reaches the driver.
     """
     clash = (
-        headers.groupBy("path", F.lower(_clean(F.col("header"))).alias("name"))
+        headers.groupBy("path", _clean(F.col("header")).alias("name"))
         .agg(F.count(F.lit(1)).alias("n"), F.collect_set("header").alias("headers"))
-        .filter(F.col("n") > 1)
+        .filter((F.col("n") > 1) & (F.col("name") != ""))
         .limit(1)
         .collect()
     )
@@ -191,18 +203,15 @@ def untyped_schema(files: DataFrame) -> T.StructType:
     """All-STRING schema named by the cleaned headers.
 
     Every workbook must agree on the header at each position, and no two headers may clean to
-    the same name.  Only the distinct header cells reach the driver.
+    the same name.  One row per column reaches the driver, however many workbooks there are.
     """
-    pairs = sorted(
-        (r["position"], r["header"])
-        for r in header_names(files, check=False).select("position", "header").collect()
+    found = workbook_headers(files).groupBy("position").agg(
+        F.min("header").alias("header"), F.max("header").alias("other")
     )
     by_position: dict[int, str] = {}
-    for pos, header in pairs:
-        if pos in by_position and by_position[pos] != header:
-            raise ValueError(
-                f"workbooks disagree on column {pos}: {by_position[pos]!r} vs {header!r}"
-            )
+    for pos, header, other in found.collect():
+        if header != other:
+            raise ValueError(f"workbooks disagree on column {pos}: {header!r} vs {other!r}")
         by_position[pos] = header
     names, seen = [], {}
     for pos in sorted(by_position):

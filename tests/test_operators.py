@@ -131,7 +131,7 @@ def test_conform_casts_adds_removes_and_attaches_metadata(spark):
     assert all(r.note is None for r in rows)
     fields = {f.name: f for f in out.schema.fields}
     assert fields["id"].metadata["comment"] == "key"
-    assert fields["code"].metadata["__CHAR_VARCHAR_TYPE_STRING"] == "char(4)"
+    assert fields["code"].metadata["declared_type"] == "char(4)"
     assert isinstance(fields["code"].dataType, T.StringType)
 
 

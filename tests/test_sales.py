@@ -21,7 +21,7 @@ def test_bronze_load_matches_sql(spark, sf_mid):
     out = sales.sales_bronze_load(spark, sf_mid)
     assert len(out.columns) == 56
     meta = {f.name: f.metadata for f in out.schema.fields}
-    assert meta["i_item_id"].get("__CHAR_VARCHAR_TYPE_STRING") == "char(16)"
+    assert meta["i_item_id"].get("declared_type") == "char(16)"
     assert_same(out, sales.sales_bronze_sql(), sf_mid)
 
 

@@ -3,6 +3,7 @@ from pyspark.errors import AnalysisException
 
 from lakeline.jobs import tables
 from lakeline.session import fresh_schema
+from lakeline.operators.conform import conform, schema_from_ddl
 from lakeline.sinks.tables import table_name, write_path, write_table
 from lakeline.sources.files import read_files, read_table
 
@@ -58,3 +59,10 @@ def test_every_file_format_reads_by_glob(spark, sf_small, tmp_path, fmt):
     back = read_files(spark, f"{folder}/*", fmt, options, schema=df.schema)
     assert back.count() == df.count()
     assert back.exceptAll(df).count() == 0
+
+
+def test_text_of_declared_length_is_stored_unpadded(spark):
+    name = f"{fresh_schema(spark, 'plain')}.codes"
+    write_table(conform(spark.createDataFrame([("ab",)], "code STRING"), schema_from_ddl("code CHAR(8)")), name)
+    assert spark.read.table(name).first().code == "ab"
+    assert spark.read.table(name).schema["code"].metadata["declared_type"] == "char(8)"

@@ -97,3 +97,24 @@ def test_audit_counts(files, spark, sf_small):
     real = spark.read.parquet(f"{sf_small}/workbook_files.parquet")
     total = wb.workbook_audit(real).agg({"data_rows": "sum"}).first()[0]
     assert total == wb.read_workbooks(real, wb.EMPLOYEE_SCHEMA_DDL).count()
+
+
+def test_long_integers_stay_exact_beside_blanks(spark):
+    rows = [["Key", "Note"], ["9007199254740993", "a"], [None, "b"]]
+    files = spark.createDataFrame([("/x.xlsx", workbook([rows]))], "path STRING, content BINARY")
+    got = {r.Note: r.Key for r in wb.read_workbooks(files, "Key BIGINT, Note STRING").collect()}
+    assert got == {"a": 9007199254740993, "b": None}
+
+
+@pytest.mark.parametrize("dtype", ["INT", "FLOAT"])
+@pytest.mark.parametrize("text", ["n/a", "nan"])
+def test_unreadable_numbers_name_file_and_cell(spark, dtype, text):
+    files = spark.createDataFrame([("/x.xlsx", workbook([[["Age"], [text]]]))], "path STRING, content BINARY")
+    with pytest.raises(PythonException, match=r"/x.xlsx: data row 1, column 1 \(Age\)"):
+        wb.read_workbooks(files, f"Age {dtype}").collect()
+
+
+def test_headers_that_differ_in_case_or_are_blank_are_listed(spark):
+    rows = [["Id", "ID", None, None, "Age"]]
+    files = spark.createDataFrame([("/x.xlsx", workbook([rows]))], "path STRING, content BINARY")
+    assert {r.clean_name for r in wb.header_names(files).collect()} >= {"Id", "ID", "Age"}
