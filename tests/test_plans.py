@@ -68,3 +68,12 @@ def test_hot_tied_key_is_split_by_adaptive_execution(spark):
     # the whole NULL tie, plus the single latest row of each of the 5000 other keys
     assert sum(r.k is None for r in rows) == 100_000
     assert sum(r.k is not None for r in rows) == 5000
+
+
+def test_best_time_per_device_is_a_hash_aggregate(spark, sf_small):
+    text = _plan(telemetry.device_latest_reading(spark, sf_small))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_price_changes_take_one_shuffle(spark, sf_small):
+    assert _plan(sales.item_price_changes(spark, sf_small)).count("Exchange") == 1
