@@ -8,6 +8,8 @@ stand in the file::
     feeds:
       device: {namespace: ns.example.net, topic: sensors, key_name: reader, key_value: ${DEVICE_KEY}}
 
+A feed may also set ``records_per_batch``, which splits a large backlog into several batches.
+
 Run it with ``spark-submit`` (and Spark's Kafka connector), or::
 
     python -m lakeline.jobs.topic_ingest --config ingest.yaml
@@ -52,7 +54,7 @@ def load_config(path: str | Path, environment: Mapping[str, str] = os.environ) -
     for feed, settings in (raw.get("feeds") or {}).items():
         if feed not in FEEDS:
             raise ValueError(f"unknown feed {feed!r}, expected one of {sorted(FEEDS)}")
-        feeds[feed] = {}
+        feeds[feed] = {"records_per_batch": (settings or {}).get("records_per_batch")}
         for key in FEED_SETTINGS:
             template = string.Template(str((settings or {}).get(key) or ""))
             # A variable that is not set leaves its setting missing.
@@ -65,10 +67,12 @@ def load_config(path: str | Path, environment: Mapping[str, str] = os.environ) -
     return {"schema": raw["schema"], "root": str(raw["root"]).rstrip("/"), "feeds": feeds}
 
 
-def feed_options(settings: Mapping[str, str]) -> dict[str, str]:
+def feed_options(settings: Mapping) -> dict[str, str]:
     """Broker options of one feed's settings."""
     connection = connection_string(settings["namespace"], settings["key_name"], settings["key_value"])
-    return kafka_options(settings["namespace"], settings["topic"], connection)
+    return kafka_options(
+        settings["namespace"], settings["topic"], connection, records_per_batch=settings.get("records_per_batch")
+    )
 
 
 def table_summary(feed: str, rows: DataFrame) -> DataFrame:

@@ -45,12 +45,19 @@ def kafka_options(
     connection: str,
     starting_offsets: str = "earliest",
     login_module: str = PLAIN_LOGIN_MODULE,
+    records_per_batch: int | None = None,
 ) -> dict[str, str]:
-    """Reader options for one topic on a SASL PLAIN / TLS endpoint (port 9093)."""
+    """Reader options for one topic on a SASL PLAIN / TLS endpoint (port 9093).
+
+    ``records_per_batch`` splits a large backlog into micro-batches, so that a failure repeats one
+    of them only; without it everything available makes one batch.
+    """
     jaas = (
         f'{login_module} required username="$ConnectionString" password="{connection}";'
     )
+    limit = {"maxOffsetsPerTrigger": str(records_per_batch)} if records_per_batch else {}
     return {
+        **limit,
         "kafka.bootstrap.servers": f"{namespace_host}:{KAFKA_PORT}",
         "subscribe": topic,
         "kafka.sasl.mechanism": "PLAIN",

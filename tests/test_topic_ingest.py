@@ -46,6 +46,10 @@ def test_configuration_names_missing_settings_and_hides_the_key(tmp_path):
     config = topic_ingest.load_config(path, {"DEVICE_KEY": "made-up"})
     options = topic_ingest.feed_options(config["feeds"]["device"])
     assert options["kafka.bootstrap.servers"] == "ns.example.net:9093" and options["subscribe"] == "sensors"
+    assert "maxOffsetsPerTrigger" not in options
+    path.write_text(CONFIG.replace("topic: sensors", "topic: sensors, records_per_batch: 500000"))
+    limited = topic_ingest.load_config(path, {"DEVICE_KEY": "made-up"})["feeds"]["device"]
+    assert topic_ingest.feed_options(limited)["maxOffsetsPerTrigger"] == "500000"
     path.write_text(CONFIG.replace("topic: sensors, ", ""))
     with pytest.raises(ValueError, match="feeds.device.topic") as error:
         topic_ingest.load_config(path, {"DEVICE_KEY": "made-up"})
