@@ -78,10 +78,22 @@ def convert_cell(cell: Cell | None, dtype: T.DataType):
     raise TypeError(f"workbook cells cannot bind to {dtype.simpleString()}")
 
 
-def rows_of_workbook(path: str, content: bytes, schema: T.StructType) -> Iterator[tuple]:
-    """Data rows of one workbook bound by position to ``schema``."""
-    _, rows = header_and_rows(content)
+def column_names(header: list[str]) -> list[str]:
+    """Cleaned headers; a blank one is named by its position."""
+    return [clean_name(h) or f"_c{i}" for i, h in enumerate(header)]
+
+
+def rows_of_workbook(
+    path: str, content: bytes, schema: T.StructType, check_header: bool = False
+) -> Iterator[tuple]:
+    """Data rows of one workbook bound by position to ``schema``.
+
+    With ``check_header`` the workbook's cleaned headers must be the schema's names.
+    """
+    header, rows = header_and_rows(content)
     width = len(schema.fields)
+    if check_header and column_names(header) != schema.names[: len(header)]:
+        raise ValueError(f"{path}: headers {header} differ from the columns {schema.names}")
     for number, row in enumerate(rows, 1):
         if row and max(row) >= width:
             raise ValueError(f"{path}: a row has {max(row) + 1} cells, the schema {width}")
@@ -257,9 +269,12 @@ class WorkbookDataSource(DataSource):
     """``spark.read.format("xlsx").schema(ddl).option("path", p).load()``.
 
     ``path`` is a workbook, a folder (searched recursively) or a glob.  Without a schema the
-    columns are the first workbook's cleaned headers, all STRING.
+    columns are the first workbook's cleaned headers, all STRING, and every other workbook's
+    headers are checked against them when it is read.
     """
 
+    named_by_header = False
+
     @classmethod
     def name(cls) -> str:
         return "xlsx"
@@ -276,18 +291,20 @@ class WorkbookDataSource(DataSource):
             raise ValueError(f"no workbooks under {self.options.get('path')!r}")
         with open(paths[0], "rb") as fh:
             header, _ = header_and_rows(fh.read())
-        names = [clean_name(h) or f"_c{i}" for i, h in enumerate(header)]
+        names = column_names(header)
+        self.named_by_header = True
         if len({n.lower() for n in names}) != len(names):
             raise ValueError("two headers clean to the same name")
         return ", ".join(f"`{n}` STRING" for n in names)
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return WorkbookReader(schema, self._paths())
+        return WorkbookReader(schema, self._paths(), self.named_by_header)
 
 
 class WorkbookReader(DataSourceReader):
-    def __init__(self, schema: T.StructType, paths: list[str]):
+    def __init__(self, schema: T.StructType, paths: list[str], check_header: bool):
         self.schema = schema
+        self.check_header = check_header
         self.paths = paths
 
     def partitions(self) -> list[InputPartition]:
@@ -296,7 +313,7 @@ class WorkbookReader(DataSourceReader):
     def read(self, partition: WorkbookPartition) -> Iterator[tuple]:
         with open(partition.path, "rb") as fh:
             content = fh.read()
-        yield from rows_of_workbook(partition.path, content, self.schema)
+        yield from rows_of_workbook(partition.path, content, self.schema, self.check_header)
 
 
 def register(spark) -> None:

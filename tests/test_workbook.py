@@ -118,3 +118,12 @@ def test_headers_that_differ_in_case_or_are_blank_are_listed(spark):
     rows = [["Id", "ID", None, None, "Age"]]
     files = spark.createDataFrame([("/x.xlsx", workbook([rows]))], "path STRING, content BINARY")
     assert {r.clean_name for r in wb.header_names(files).collect()} >= {"Id", "ID", "Age"}
+
+
+def test_data_source_checks_every_header(spark, tmp_path):
+    for name, header in [("a", ["A B", "C"]), ("b", ["A B", "D"])]:
+        (tmp_path / f"{name}.xlsx").write_bytes(workbook([[header, ["1", "2"]]]))
+    wb.register(spark)
+    assert spark.read.format("xlsx").schema("x STRING, y STRING").load(str(tmp_path)).count() == 2
+    with pytest.raises(Exception, match="b.xlsx: headers"):
+        spark.read.format("xlsx").load(str(tmp_path)).collect()
