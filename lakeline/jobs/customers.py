@@ -15,6 +15,7 @@ from lakeline.operators.conform import conform, load_schema
 from lakeline.operators.dedupe import dedupe_keys, latest_per_key, next_value_per_key
 from lakeline.plans.spec import SPEC_DIR, run_spec
 from lakeline.session import fresh_schema
+from lakeline.sinks.tables import write_table
 from lakeline.sources.files import read_table
 from lakeline.streaming.expectations import Expectation, expectation_report
 
@@ -163,3 +164,41 @@ n AS (SELECT c_custkey, c_updated_at,
 SELECT v.* EXCLUDE (c_updated_at), v.c_updated_at AS valid_from, n.valid_to
 FROM v JOIN n ON v.c_custkey IS NOT DISTINCT FROM n.c_custkey AND v.c_updated_at = n.c_updated_at
 """
+
+
+GOLDEN_COLUMNS = [
+    "c_name", "c_address", "c_nationkey", "c_phone", "c_acctbal", "c_mktsegment", "c_comment", "age",
+]
+
+
+def latest_values(rows: DataFrame, key: str, updated: str, columns: list[str]) -> DataFrame:
+    """One row per ``key``: each column's latest non-NULL value, and the latest update time.
+
+    Columns are settled apart, so a row may mix versions.  Of values with the same update time the
+    greatest counts.
+    """
+    latest = [
+        F.max(F.when(F.col(c).isNotNull(), F.struct(updated, c)))[c].alias(c) for c in columns
+    ]
+    return rows.groupBy(key).agg(*latest, F.max(updated).alias("last_updated_at"))
+
+
+def customer_golden_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One best record per customer from all export versions, saved as ``customer_golden``.
+
+    Rows without a key belong to no customer and go to ``customer_without_key`` unchanged.
+    """
+    rows = read_input(spark, tables_dir, "crm_customers")
+    schema = fresh_schema(spark, "crm")
+    write_table(rows.where("c_custkey IS NULL"), f"{schema}.customer_without_key")
+    golden = latest_values(rows.where("c_custkey IS NOT NULL"), "c_custkey", "c_updated_at", GOLDEN_COLUMNS)
+    write_table(golden, f"{schema}.customer_golden")
+    return read_table(spark, f"{schema}.customer_golden")
+
+
+CUSTOMER_GOLDEN_SQL = f"""
+SELECT c_custkey, {", ".join(
+    f"first({c} ORDER BY c_updated_at DESC, {c} DESC) FILTER ({c} IS NOT NULL) AS {c}" for c in GOLDEN_COLUMNS
+)}, max(c_updated_at) AS last_updated_at
+FROM crm_customers WHERE c_custkey IS NOT NULL GROUP BY c_custkey
+"""

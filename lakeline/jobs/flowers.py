@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.jobs import read_input
-from lakeline.ml.logistic import accuracy, coefficient_rows, fit_logistic, score
+from lakeline.ml.logistic import accuracy, class_report, coefficient_rows, fit_logistic, score
 from lakeline.ml.training import Dataset, load_model, split_flags, train_and_load
 from lakeline.session import fresh_schema, work_dir
 
 FEATURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 LABEL = "label"
+CLASSES = [0, 1, 2]
 KEY = "sample_id"
 EXPERIMENT = "flowers"
 CATALOG = "main"
@@ -62,6 +63,12 @@ def flower_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy(score(model, test), LABEL)
 
 
+def flower_class_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each flower class over the held-out rows."""
+    model, test = _fit(spark, tables_dir)
+    return class_report(score(model, test), LABEL, CLASSES)
+
+
 def _run_job(spark: SparkSession, tables_dir: str, runs: int = 1):
     ns = fresh_schema(spark, "mlruns")
     catalog, schema = ns.split(".")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from lakeline.functions.payload import DEVICE_PAYLOAD_DDL, WEATHER_PAYLOAD_DDL
+from lakeline.functions.payload import DEVICE_PAYLOAD_DDL, FIRST_MILLI, LAST_MILLI, WEATHER_PAYLOAD_DDL
 
 _FIELD = re.compile(r"(`[^`]+`|\w+)\s+(BIGINT|STRING|DOUBLE)")
 _NUMERIC_TYPES = {"BIGINT": "('BIGINT', 'UBIGINT')", "DOUBLE": "('BIGINT', 'UBIGINT', 'DOUBLE')"}
@@ -208,3 +208,21 @@ SELECT device_id, CAST(timezone('UTC', iot_event_timestamp) AS DATE) AS event_da
        count(DISTINCT (partition, "offset")) AS readings
 FROM {_DEVICE_EVENTS} WHERE iot_event_timestamp IS NOT NULL GROUP BY 1, 2
 """
+
+DEVICE_READINGS_SQL = f"""
+SELECT DISTINCT "partition", "offset", device_id, to_timestamp((ms - ms % 1000) // 1000) AS event_time,
+       enqueued_at, battery_level, c02_level, cca2, cca3, cn, device_name, humidity, ip, latitude, lcd,
+       longitude, scale, temp
+FROM (SELECT "partition", "offset", "timestamp" AS enqueued_at, {_MS} AS ms, {", ".join(
+    f"{field_sql(n, t)} AS {n}" for n, t in payload_fields(DEVICE_PAYLOAD_DDL) if n != "timestamp"
+)}
+      FROM {parsed_source('sensor_envelope')} WHERE obj AND NOT ({_MISTYPED}))
+WHERE device_id IS NOT NULL AND ms BETWEEN {FIRST_MILLI} AND {LAST_MILLI}
+"""
+
+DEVICE_HOURS_SQL = f"""
+SELECT device_id, date_trunc('hour', event_time) AS hour_start, count(*) AS readings, avg(temp) AS avg_temp,
+       min(temp) AS min_temp, max(temp) AS max_temp, avg(humidity) AS avg_humidity,
+       max(c02_level) AS max_c02_level, min(battery_level) AS min_battery_level
+FROM ({DEVICE_READINGS_SQL}) GROUP BY 1, 2
+"""

@@ -10,20 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeline.operators.rows import limit_rows, row_count
 from lakeline.sources.files import read_table
 
-TRIPS_TABLE = "samples.nyctaxi.trips"
 
-
-def get_taxis(spark: SparkSession, name: str = TRIPS_TABLE) -> DataFrame:
+def get_taxis(spark: SparkSession, name: str) -> DataFrame:
     """The trips table by its qualified name."""
     return read_table(spark, name)
 
 
-def preview(spark: SparkSession, name: str = TRIPS_TABLE, n: int = 5) -> DataFrame:
+def preview(spark: SparkSession, name: str, n: int = 5) -> DataFrame:
     """Any ``n`` rows of the trips table (all of them when it has fewer)."""
     return limit_rows(get_taxis(spark, name), n)
 
 
-def row_check(spark: SparkSession, name: str = TRIPS_TABLE, minimum: int = 5) -> DataFrame:
+def row_check(spark: SparkSession, name: str, minimum: int = 5) -> DataFrame:
     """``row_count`` and ``passed`` (more than ``minimum`` rows)."""
     return row_count(get_taxis(spark, name), minimum)
 
@@ -36,7 +34,7 @@ def get_spark() -> SparkSession:
 def main(argv: Sequence[str] | None = None) -> None:
     """Command line: show ``--rows`` rows of ``--table``."""
     parser = argparse.ArgumentParser(description="Preview the trips sample table")
-    parser.add_argument("--table", default=TRIPS_TABLE)
+    parser.add_argument("--table", required=True)
     parser.add_argument("--rows", type=int, default=5)
     args = parser.parse_args(argv)
     preview(get_spark(), args.table, args.rows).show()

@@ -98,6 +98,33 @@ def accuracy(scored: DataFrame, label: str) -> DataFrame:
     )
 
 
+def class_report(scored: DataFrame, label: str, classes: Sequence[int]) -> DataFrame:
+    """Support, predictions, precision, recall and F1 of each class, from one aggregate pass.
+
+    A ratio whose denominator is zero is 0.
+    """
+    actual, predicted = F.col(label), F.col("prediction")
+    counts = scored.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("label"),
+                F.count_if(actual == c).alias("support"),
+                F.count_if(predicted == c).alias("predicted"),
+                F.count_if((actual == c) & (predicted == c)).alias("correct"),
+            ).alias(f"class_{c}")
+            for c in classes
+        ]
+    )
+    ratio = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
+    correct, support = F.col("correct"), F.col("support")
+    return counts.select(F.inline(F.array(*counts.columns))).select(
+        "*",
+        ratio(correct, F.col("predicted")).alias("precision"),
+        ratio(correct, support).alias("recall"),
+        ratio(2 * correct, F.col("predicted") + support).alias("f1"),
+    )
+
+
 def objective(scored: DataFrame, label: str, model: PipelineModel, C: float = 1.0) -> float:
     """The fitted objective: summed log loss of ``scored`` rows plus the L2 penalty."""
     lr = model.stages[-1]

@@ -32,6 +32,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 import yaml
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -213,13 +214,46 @@ def write_spec(
     return target
 
 
-def main(argv: list[str] | None = None) -> str:
+BATCH_REPORT = "spec STRING, status STRING, target_table STRING, row_count BIGINT, problem STRING"
+
+
+def run_specs(
+    spark: SparkSession,
+    spec_dir: str | Path,
+    catalog: str,
+    schema: str,
+    variables: Mapping[str, str] | None = None,
+    suffix: str | None = "bronze",
+) -> DataFrame:
+    """Run every spec of a folder; one that cannot run is reported and the others go on.
+
+    Returns one row per spec: its status is ``loaded``, ``invalid`` (the spec is wrong; nothing
+    was read) or ``failed`` (Spark could not run it), with the problem named.
+    """
+    report = []
+    for path in sorted(Path(spec_dir).glob("*.spec.yaml")):
+        name = path.name.removesuffix(".spec.yaml")
+        try:
+            spec = load_spec(name, spec_dir, variables)
+            name = spec.name
+            target = write_spec(spark, spec, catalog, schema, suffix)
+            report.append((name, "loaded", target.split(".")[-1], spark.read.table(target).count(), None))
+        except (SpecError, yaml.YAMLError) as error:
+            report.append((name, "invalid", None, None, str(error)))
+        except PySparkException as error:
+            log.exception("spec %s failed", name)
+            report.append((name, "failed", None, None, str(error)))
+    return spark.createDataFrame(report, BATCH_REPORT)
+
+
+def main(argv: list[str] | None = None) -> str | None:
     """Command line: ``python -m lakeline.plans.spec --spec customer --catalog C --schema S
-    --var source_root=/landing``; prints the written table's name."""
+    --var source_root=/landing``; prints and returns the
+    written table's name.  Without ``--spec`` it runs every spec of ``--spec-dir`` and prints a report."""
     import argparse
 
-    parser = argparse.ArgumentParser(description="Run a named load spec")
-    parser.add_argument("--spec", required=True, help="spec name, <name>.spec.yaml")
+    parser = argparse.ArgumentParser(description="Run one load spec, or all specs of a folder")
+    parser.add_argument("--spec", help="spec name, <name>.spec.yaml (default: every spec)")
     parser.add_argument("--catalog", required=True)
     parser.add_argument("--schema", required=True)
     parser.add_argument("--spec-dir", default=str(SPEC_DIR))
@@ -228,9 +262,11 @@ def main(argv: list[str] | None = None) -> str:
     args = parser.parse_args(argv)
     variables = dict(v.split("=", 1) for v in args.var)
     spark = SparkSession.builder.getOrCreate()
-    table = run_spec(
-        spark, args.spec, args.catalog, args.schema, variables, args.spec_dir, args.suffix or None
-    )
+    suffix = args.suffix or None
+    if not args.spec:
+        run_specs(spark, args.spec_dir, args.catalog, args.schema, variables, suffix).show(truncate=False)
+        return None
+    table = run_spec(spark, args.spec, args.catalog, args.schema, variables, args.spec_dir, suffix)
     print(table)
     return table
 

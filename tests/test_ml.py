@@ -140,3 +140,11 @@ def test_fit_meets_the_exact_minimiser(spark, sf_mid):
     exact_pred = np.argmax(tdf @ w.T + b, axis=1)
     got = score(model, test).select("prediction").toPandas()["prediction"].to_numpy()
     assert (exact_pred == got).mean() >= 0.99
+
+
+def test_class_report_counts_each_class(spark):
+    from lakeline.ml.logistic import class_report
+
+    scored = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (1, 1)], "label INT, prediction INT")
+    got = [tuple(r) for r in class_report(scored, "label", [0, 1, 2]).collect()]
+    assert got == [(0, 2, 1, 1, 1.0, 0.5, 2 / 3), (1, 2, 3, 2, 2 / 3, 1.0, 0.8), (2, 0, 0, 0, 0.0, 0.0, 0.0)]

@@ -110,3 +110,25 @@ def test_command_line(spark, sf_small):
     name = main(["--spec", "customer", "--catalog", catalog, "--schema", schema, "--var", f"source_root={sf_small}"])
     assert name == f"{catalog}.{schema}.customer_bronze"
     assert spark.read.table(name).count() > 0
+
+
+def test_every_spec_of_a_folder_runs(spark, tmp_path):
+    from lakeline.plans.spec import run_specs
+    from lakeline.session import fresh_schema
+
+    spark.range(5).write.parquet(f"{tmp_path}/rows")
+    text = "name: {0}\nsource: {{file: {{format: parquet, path: '{1}'}}}}\ntransform: [{2}]\ntarget: {{mode: overwrite}}\n"
+    rows = f"{tmp_path}/rows"
+    for name, path, step in [
+        ("broken", rows, "{type: pivot}"),
+        ("good", rows, "{type: filter, condition: id > 1}"),
+        ("lost", f"{tmp_path}/nowhere", ""),
+    ]:
+        (tmp_path / f"{name}.spec.yaml").write_text(text.format(name, path, step))
+    schema = fresh_schema(spark, "batch")
+    for _ in range(2):
+        got = {r.spec: r for r in run_specs(spark, tmp_path, *schema.split(".")).collect()}
+        assert tuple(got["good"])[1:] == ("loaded", "good_bronze", 3, None)
+        assert got["broken"].status == "invalid" and "pivot" in got["broken"].problem
+        assert got["lost"].status == "failed" and "nowhere" in got["lost"].problem
+    assert [t.name for t in spark.catalog.listTables(schema)] == ["good_bronze"]
