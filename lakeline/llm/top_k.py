@@ -13,8 +13,14 @@ STEP = 1024
 
 
 def integer_vector(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of every component, as whole doubles."""
-    return F.transform(vector.cast("array<double>"), lambda x: F.rint(x * scale - F.lit(0.5)))
+    """``floor(scale * x)`` of every component, as whole doubles; NaN and infinity stay."""
+
+    def floor(x: Column) -> Column:
+        # Not F.floor, whose BIGINT has no NaN and no infinity.
+        nearest = F.rint(x * scale)
+        return F.when(nearest > x * scale, nearest - 1).otherwise(nearest)
+
+    return F.transform(vector.cast("array<double>"), floor)
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeline.llm.mixing import mix_counts, mixed_documents
 from lakeline.llm.quality import fit_quality
@@ -64,6 +65,14 @@ def test_search_equals_brute_force(spark, parts):
     assert {tuple(r) for r in found} == want
 
 
+def test_components_on_a_whole_number_keep_it(spark):
+    values = [x / 256 for x in (-3, -2.5, -1, -0.5, 0, 0.5, 1, 1.5, 2, 3, 2**40 + 1)]
+    odd = [float("nan"), float("inf"), None]
+    got = spark.createDataFrame([(values + odd,)], "v array<double>").select(integer_vector(F.col("v"))).first()[0]
+    assert got[:-3] == [-3, -3, -1, -1, 0, 0, 1, 1, 2, 3, 2**40 + 1]
+    assert np.isnan(got[-3]) and got[-2:] == [float("inf"), None]
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = random.Random(2)
     prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(60))
