@@ -68,28 +68,42 @@ def _table_entries(prints: DataFrame, max_bits: int, most_entries: int) -> DataF
     """Index entries and probes: ``key``, ``part``, ``probe``, ``fp``.
 
     Every fingerprint is entered once per segment and looks up the ball around each segment.  A
-    key with more than ``most_entries`` entries is cut into parts of entries by parts of probes,
-    each small enough for a task; together they still compare every entry with every probe.
+    key with more than ``most_entries`` entries has them dealt over several parts, and so have the
+    probes of every key in its ball, for all its fingerprints look there.  Each part of entries
+    meets each part of probes, so together they still compare every entry with every probe.
     """
     fp = F.col("fp")
     tables = segments(max_bits)
+    balls = [[F.lit(flip) for flip in _ball(width, radius)] for _, width, radius in tables]
     entry, probes = [], []
-    for number, (low, width, radius) in enumerate(tables):
-        value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << width) - 1))
-        entry.append(value + F.lit(number << 32))
-        probes += [value.bitwiseXOR(F.lit(flip)) + F.lit(number << 32) for flip in _ball(width, radius)]
+    for number, (low, width, _) in enumerate(tables):
+        value = F.shiftrightunsigned(fp, low).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(number << 32)
+        entry.append(value)
+        probes += [value.bitwiseXOR(flip) for flip in balls[number]]
     entries = prints.select("fp", F.explode(F.array(*entry)).alias("key"))
     lookups = prints.select("fp", F.explode(F.array(*probes)).alias("key"))
-    full = (
-        entries.groupBy("key").count().where(F.col("count") > most_entries)
-        .select("key", F.ceil(F.col("count") / most_entries).cast("int").alias("parts"))
+    full = stored(entries.groupBy("key").count().where(F.col("count") > most_entries), "full-keys")
+    ball = F.element_at(F.array(*[F.array(*flips) for flips in balls]), F.shiftright("key", 32).cast("int") + 1)
+    near_full = full.select("count", "key", F.explode(ball).alias("flip")).select(
+        F.col("key").bitwiseXOR(F.col("flip")).alias("key"),
+        F.when(F.col("flip") == 0, F.col("count")).otherwise(0).alias("held"),
+        F.col("count").alias("asking"),
     )
+    parts_of = lambda count: F.greatest(F.lit(1), F.ceil(F.sum(count) / most_entries)).cast("int")
+    dealt = near_full.groupBy("key").agg(parts_of("held").alias("entry_parts"), parts_of("asking").alias("probe_parts"))
     rows = entries.withColumn("probe", F.lit(False)).unionByName(lookups.withColumn("probe", F.lit(True)))
-    rows = rows.join(full, "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    own = F.pmod(F.xxhash64("fp"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    part = F.when(F.col("probe"), F.col("other") * F.col("parts") + own).otherwise(own * F.col("parts") + F.col("other"))
-    return rows.select("key", "probe", "fp", "parts", other).select("key", part.alias("part"), "probe", "fp")
+    rows = rows.join(stored(dealt, "dealt-keys"), "key", "left").select(
+        "key", "probe", "fp",
+        F.coalesce("entry_parts", F.lit(1)).alias("entry_parts"),
+        F.coalesce("probe_parts", F.lit(1)).alias("probe_parts"),
+    )
+    own = F.pmod(F.xxhash64("fp"), F.when(F.col("probe"), F.col("probe_parts")).otherwise(F.col("entry_parts")))
+    others = F.when(F.col("probe"), F.col("entry_parts")).otherwise(F.col("probe_parts"))
+    other = F.explode(F.sequence(F.lit(0), others - 1)).alias("other")
+    part = F.when(F.col("probe"), F.col("other") * F.col("probe_parts") + F.col("own")).otherwise(
+        F.col("own") * F.col("probe_parts") + F.col("other")
+    )
+    return rows.select("*", own.cast("int").alias("own"), other).select("key", part.alias("part"), "probe", "fp")
 
 
 def _tree(values: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -16,7 +16,7 @@ from lakeline.llm.decontaminate import benchmark_matches, without_benchmark
 from lakeline.llm.license_scan import scan_licenses
 from lakeline.llm.line_dedup import drop_common_lines
 from lakeline.llm.secret_scan import find_secrets
-from lakeline.llm.simhash import close_pairs, fingerprint, near_duplicates, without_near_duplicates
+from lakeline.llm.simhash import _table_entries, close_pairs, fingerprint, near_duplicates, without_near_duplicates
 from lakeline.llm.substring_dedup import drop_repeated_passages
 from lakeline.llm.suffix_dedup import drop_repeated_strings
 
@@ -115,6 +115,13 @@ def test_close_fingerprints_are_connected_as_by_brute_force(spark, most_entries)
     assert groups(prints, found) == groups(prints, near)
 
 
+def test_no_part_of_a_crowded_segment_grows_with_it(spark):
+    """All fingerprints share a segment, so all look up the keys around it."""
+    prints = spark.range(3000).select((F.xxhash64("id").bitwiseAND(F.lit(-1 << 21)) + 5).alias("fp"))
+    parts = _table_entries(prints, 4, most_entries=100).groupBy("key", "part").count()
+    assert parts.agg(F.max("count")).first()[0] < 400
+
+
 def test_near_duplicates_keep_one_of_each_group(spark):
     texts = [*odd_texts(), "one two three four five", "One two  three four five"]
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates(table(spark, texts)).collect()}
