@@ -95,7 +95,8 @@ def top_k(
     shards = max(1, -(-vectors.count() // vectors_each))
 
     def dealt(df: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(own)
+        # An int like the sequence: keys of different types hash apart, and the two sides never meet.
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(own)
         return df.select("*", part, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:

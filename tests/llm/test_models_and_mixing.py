@@ -47,8 +47,16 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert mix_counts(docs.limit(0)).count() == 0
 
 
+@pytest.fixture(params=["true", "false"])
+def small_partitions_merged(spark, request):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("parts", [4096, 3])
-def test_search_equals_brute_force(spark, parts):
+def test_search_equals_brute_force(spark, small_partitions_merged, parts):
     rng = np.random.default_rng(1)
     values = np.round(rng.normal(0, 0.2, (300, 6)), 1)
     rows = [(i, v.tolist()) for i, v in enumerate(values)]
