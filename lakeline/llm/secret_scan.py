@@ -69,12 +69,12 @@ def randomness(tokens: DataFrame, token: str = "token") -> DataFrame:
     The encoding is the narrowest alphabet that holds the token.  Three tests are made: are its
     characters used equally often (chi-squared), do low and high characters alternate as often
     as by chance (runs), and are neighbours uncorrelated (serial correlation).  The smallest of
-    the three p-values, times three, is the result.  NULL for NULL tokens and for plain words:
-    tokens that lack either letters or digits.
+    the three p-values, times three, is the result.  NULL for NULL tokens and for plain words and
+    numbers: tokens without letters, or with letters of one case and no digits.
     """
     value = F.rtrim(F.col(token), F.lit("="))
     alphabet = F.coalesce(*[F.when(F.col(token).rlike(p), F.lit(a)) for p, a in ENCODINGS])
-    mixed = F.when(F.col(token).rlike("[0-9]") & F.col(token).rlike("[A-Za-z]"), value)
+    mixed = F.when(F.col(token).rlike("[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]|[A-Z].*[a-z]"), value)
     df = tokens.withColumn("_value", mixed).withColumn("_alphabet", alphabet)
     n, size = F.length("_value"), F.length("_alphabet").cast("double")
     df = df.withColumn(
@@ -111,23 +111,32 @@ def randomness(tokens: DataFrame, token: str = "token") -> DataFrame:
     return df.withColumn("p_random", p).drop("_value", "_alphabet", "_codes", "_squares", "_mean", "_pairs")
 
 
-def structured_below(spans: DataFrame, rate: float) -> float:
-    """The weighted p-value up to which tokens count as structured, not random.
+def length_class() -> Column:
+    """Tokens whose ``length`` has as many binary digits: 16 to 31 characters, 32 to 63 and so on."""
+    return F.length(F.bin("length"))
 
-    Benjamini-Hochberg over the tokens of the whole table at false-discovery rate ``rate``.  A
-    long token gives the tests more to work with, so p-values are weighted by length.  They are
-    counted in 4,000 fixed steps of their logarithm, which keeps the ranking small at any size.
+
+def structured_below(spans: DataFrame, rate: float) -> dict[int, float]:
+    """The p-value up to which tokens count as structured, not random, for each length class.
+
+    Benjamini-Hochberg over the tokens of a class in the whole table at false-discovery rate
+    ``rate``.  Long tokens give the tests more to work with, so they are not ranked among short
+    ones.  No limit exceeds ``rate``, so at most that share of random tokens of any length is
+    lost.  The p-values are counted in 4,000 fixed steps of their logarithm, which keeps the
+    ranking small at any size.
     """
-    steps = spans.where("p_weighted IS NOT NULL").groupBy(
-        F.least(F.lit(4000), F.greatest(F.lit(0), F.floor(-100 * F.log10("p_weighted")))).alias("step")
+    steps = spans.where("p_random IS NOT NULL").groupBy(
+        length_class().alias("class"),
+        F.least(F.lit(4000), F.greatest(F.lit(0), F.floor(-100 * F.log10("p_random")))).alias("step"),
     ).count()
     ranked = steps.select(
+        "class",
         F.pow(F.lit(10.0), -F.col("step") / 100).alias("p"),
-        F.sum("count").over(Window.orderBy(F.col("step").desc())).alias("rank"),
-        F.sum("count").over(Window.partitionBy()).alias("tests"),
+        F.sum("count").over(Window.partitionBy("class").orderBy(F.col("step").desc())).alias("rank"),
+        F.sum("count").over(Window.partitionBy("class")).alias("tests"),
     )
-    found = ranked.where(F.col("p") <= F.lit(rate) * F.col("rank") / F.col("tests")).agg(F.max("p")).first()[0]
-    return found or 0.0
+    found = ranked.where(F.col("p") <= F.lit(rate) * F.col("rank") / F.col("tests"))
+    return dict(found.groupBy("class").agg(F.max("p")).collect())
 
 
 def find_secrets(
@@ -141,8 +150,9 @@ def find_secrets(
     kind) sorted by start and then by kind: those of ``formats`` in their order, then ``random``.
     Positions count characters from 0, ends are exclusive.  A NULL or empty text has no spans.
 
-    A token of 20 or more characters holding letters and digits is reported as random unless the
-    battery of :func:`randomness` tests, under false-discovery control, finds it structured.
+    A token of 20 or more characters holding letters and digits, or letters of both cases, is
+    reported as random unless the battery of :func:`randomness` tests, under false-discovery
+    control among tokens of similar length, finds it structured.
     """
     kinds = [*formats, "random"]
     matches = [_matches(kind, *rule) for kind, rule in formats.items()]
@@ -157,14 +167,11 @@ def find_secrets(
         "m.*",
         (F.sum(F.col("m.gap") + F.col("m.length")).over(upto) - F.col("m.length")).alias("start"),
     )
-    spans = stored(
-        randomness(placed)
-        .withColumn("p_weighted", F.least(F.lit(1.0), F.col("p_random") * F.lit(32.0) / F.col("length")))
-        .drop("token"),
-        "secret-spans",
-    )
-    limit = structured_below(spans, false_discovery_rate)
-    kept = F.when(F.col("kind") == "random", F.col("p_weighted") > F.lit(limit)).otherwise(F.col("long_enough"))
+    spans = stored(randomness(placed).drop("token"), "secret-spans")
+    limit = F.lit(0.0)
+    for size, most in structured_below(spans, false_discovery_rate).items():
+        limit = F.when(length_class() == size, most).otherwise(limit)
+    kept = F.when(F.col("kind") == "random", F.col("p_random") > limit).otherwise(F.col("long_enough"))
     order = F.array_position(F.array(*[F.lit(k) for k in kinds]), F.col("kind"))
     span = F.struct("start", order.alias("kind_order"), (F.col("start") + F.col("length")).alias("end"), "kind")
     return (

@@ -7,6 +7,7 @@ import collections
 import hashlib
 import random
 import re
+import string
 
 import pytest
 import xxhash
@@ -192,6 +193,22 @@ def test_random_tokens_are_told_from_structured_ones(spark):
     assert len(found & set(range(50))) >= 45 and not found & set(range(50, 54))
 
 
+def test_random_tokens_of_any_length_are_found_among_structured_ones(spark):
+    """Keys and addresses are made up for the test."""
+    rng = random.Random(7)
+    symbols = string.ascii_letters + string.digits + "+/"
+    words = ["summer", "recipes", "with", "tomatoes", "and", "garden", "basil", "for", "seven", "people"]
+    keys = ["".join(rng.choices(symbols, k=n)) for n in (20, 344, 1600) for _ in range(60)]
+    letters = ["".join(rng.choices(string.ascii_letters, k=24)) for _ in range(60)]
+    slugs = ["-".join([*rng.choices(words, k=n), "2024"]) for n in (6, 60, 250) for _ in range(60)]
+    names = ["InternationalSettlementStatementListener", "getElementsWithinTheseElements"]
+    rows = find_secrets(table(spark, keys + letters + slugs + names)).collect()
+    found = {r["doc_id"] for r in rows if any(s["kind"] == "random" for s in r["spans"])}
+    for first in range(0, 240, 60):
+        assert len(found & set(range(first, first + 60))) >= 54
+    assert len([i for i in found if i >= 240]) <= 3
+
+
 def test_reordered_and_edited_benchmark_passages_are_found(spark):
     rng = random.Random(6)
     halves = [sentences(rng, 3), sentences(rng, 3)]
