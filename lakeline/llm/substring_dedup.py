@@ -12,18 +12,42 @@ from lakeline.llm.tables import stored, text_bytes, unpacked, whole_row
 from lakeline.llm.text import ALPHANUMERIC, LOWER, WORD_MULTIPLIER, RunHash, Words, by_slice, byte_class, lists
 
 SENTENCE_END = byte_class((0x0A, 0x0A), (0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
-# One in so many pairs of neighbouring words starts a new unit within a sentence.
-PAIRS_EACH = 8
+# Among so many neighbouring word pairs, at least one starts a passage.
+WINDOW = 10
+
+
+def _over_windows(pick: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every run of ``length`` values."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values = pick(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def least_of_windows(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Flags the word pairs with the smallest hash, or tied for it, in any window of ``WINDOW``
+    pairs.  ``hashes`` has one value per pair; windows never cross the ``bounds`` of the texts."""
+    if len(hashes) < WINDOW:
+        return np.zeros(len(hashes), bool)
+    least = _over_windows(np.minimum, hashes, WINDOW)
+    first = np.arange(len(least))
+    least[first + WINDOW >= bounds[np.searchsorted(bounds, first, "right")]] = 0
+    # The largest minimum of the windows around a pair is its own hash only if it is one of them.
+    return _over_windows(np.maximum, np.pad(least, WINDOW - 1), WINDOW) == hashes
 
 
 def passages(text: Column, least_words: int) -> Column:
     """Digests of the passages of each text: ``digest``, ``first``, ``last``, ``again``.
 
-    Units start with each sentence and line, and before the word pairs whose hash is a multiple
-    of ``PAIRS_EACH``, so a passage with other punctuation is still cut alike.  A passage starts
-    with each unit and runs to the end of the unit that completes ``least_words`` words.  Words
-    are cut and compared without case and punctuation.  ``first`` and ``last`` are byte offsets
-    in the text, the end exclusive; ``again`` marks a passage that the same text already had.
+    A passage is a run of ``least_words`` words.  One starts and one ends with each sentence, line
+    and text, and one starts with the word pair of the smallest hash in every window of ``WINDOW``
+    pairs (with all of them on ties).  So any run of ``least_words + WINDOW`` words that texts
+    share has a passage in common, whatever stands around it, and fewer than ``WINDOW`` words at
+    either edge of a longer run are outside all of them.  Words are cut and compared without case
+    and punctuation.  ``first`` and ``last`` are byte offsets in the text, the end exclusive;
+    ``again`` marks a passage that the same text already had, without overlap.
     """
     kind = pa.list_(
         pa.struct([("digest", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("again", pa.bool_())])
@@ -35,23 +59,27 @@ def passages(text: Column, least_words: int) -> Column:
         count = len(words.starts)
         hashes = RunHash(LOWER[data]).of(words.starts, words.ends)
         runs = RunHash(hashes, WORD_MULTIPLIER)
-        opens = np.zeros(count + 1, bool)
-        opens[words.bounds] = True
-        opens[1:count] |= ended[words.starts[1:]] > ended[words.ends[:-1]]
-        opens[: max(0, count - 1)] |= runs.rolling(2) % np.uint64(PAIRS_EACH) == 0
-        units = np.flatnonzero(opens)
-        first = units[units < count]
-        end = units[np.minimum(np.searchsorted(units, first + least_words), len(units) - 1)]
+        edges = np.zeros(count + 1, bool)
+        edges[words.bounds] = True
+        edges[1:count] |= ended[words.starts[1:]] > ended[words.ends[:-1]]
+        opens = edges.copy()
+        opens[: max(0, count + 1 - least_words)] |= edges[least_words:]
+        opens[: max(0, count - 1)] |= least_of_windows(runs.rolling(2), words.bounds)
+        first = np.flatnonzero(opens[:count])
+        end = first + least_words
         text_of = np.searchsorted(words.bounds, first, "right") - 1
-        long_enough = (end - first >= least_words) & (end <= words.bounds[text_of + 1])
-        first, end, text_of = first[long_enough], end[long_enough], text_of[long_enough]
+        inside = end <= words.bounds[text_of + 1]
+        first, end, text_of = first[inside], end[inside], text_of[inside]
         digests = runs.of(first, end).view(np.int64)
         # A passage reaches to the next word, or to the end of its text.
         after = np.append(words.starts, len(data))[end]
         after = np.minimum(after, offsets[text_of + 1])
         order = np.lexsort((first, digests, text_of))
+        fresh = np.ones(len(first), bool)
+        fresh[1:] = (np.diff(digests[order]) != 0) | (np.diff(text_of[order]) != 0)
+        earliest = order[np.maximum.accumulate(np.where(fresh, np.arange(len(first)), 0))]
         again = np.zeros(len(first), bool)
-        again[order[1:]] = (np.diff(digests[order]) == 0) & (np.diff(text_of[order]) == 0)
+        again[order] = first[order] >= end[earliest]
         begin = offsets[text_of]
         return lists(
             np.bincount(text_of, minlength=len(offsets) - 1),

@@ -157,6 +157,18 @@ def test_repeated_passage_is_found_in_other_punctuation(spark):
     assert sum(last - first for first, last in rows[1]["removed"]) > 0.6 * len(shared)
 
 
+def test_every_long_passage_is_found_without_sentence_ends(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    shared = [words(50) for _ in range(150)] + [" ".join([w] * 50) for w in words(20).split()]
+    texts = [f"{words(15)} {s} {words(15)}" for _ in range(2) for s in shared]
+    rows = {r["doc_id"]: r for r in drop_repeated_passages(table(spark, texts)).collect()}
+    removed = [sum(last - first for first, last in rows[i]["removed"]) // 6 for i in range(len(texts))]
+    assert removed[:150] == [0] * 150 and min(removed[len(shared) :]) >= 32
+    # Of one word said over and over, the first passage stays.
+    assert all(20 <= 50 - n < 30 for n in removed[150 : len(shared)])
+
+
 def test_license_phrases_and_edited_notices(spark):
     notice = (
         "Redistribution and use in source and binary forms, with or without any modification, are permitted "
