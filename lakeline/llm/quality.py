@@ -105,13 +105,15 @@ def fit_quality(
     """Train on the whole texts of at most ``most_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1).  The sample is the labels with the smallest
-    hash of ``doc_id``, so it does not depend on how the table is stored.  Rows with a NULL id or
-    label are left out; without any example every text scores one half.
+    hash of ``doc_id``, so it does not depend on how the table is stored.  Of rows that repeat a
+    ``doc_id``, the text with the smallest hash is learned from.  Rows with a NULL id or label are
+    left out; without any example every text scores one half.
     """
     known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "label")
     chosen = known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "label").limit(most_examples)
     # Stored, so that the planner sees how small the sample is and does not shuffle the texts.
     texts = docs.select("doc_id", "text").join(stored(chosen.distinct(), "labelled-sample"), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
     rows = texts.select(_counted(text_bytes()).alias("f"), "label", "doc_id").orderBy(F.xxhash64("doc_id"), "label")
     table = rows.select("f.buckets", "f.counts", "label").toArrow()
     buckets = [x.values.to_numpy() for x in table["buckets"]]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakeline.llm import quality
 from lakeline.llm.mixing import mix_counts, mixed_documents
 from lakeline.llm.quality import fit_quality
 from lakeline.llm.tables import text_bytes
@@ -96,6 +97,18 @@ def test_classifier_separates_held_out_texts(spark):
     assert {r[0] for r in docs.select(untrained.scores(text_bytes())).limit(3).collect()} == {0.5}
 
 
+def test_rows_that_repeat_an_id_are_one_example(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(quality, "train", lambda buckets, shares, labels, *rest: taken.append((buckets, labels)))
+    docs = spark.createDataFrame([(i % 500 // 499, f"text {i}") for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, label int")
+    for table in (docs, docs.orderBy(F.desc("text"))):
+        fit_quality(table, labels)
+    (buckets, found), (again, _) = taken
+    assert sorted(found) == [0, 1]
+    assert [b.tolist() for b in buckets] == [b.tolist() for b in again]
+
+
 def test_pipeline_keeps_columns_and_whole_documents(spark, sf_small):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
