@@ -13,8 +13,11 @@ from lakeline.llm.decontaminate import benchmark_matches
 from lakeline.llm.license_scan import scan_licenses
 from lakeline.llm.line_dedup import drop_common_lines
 from lakeline.llm.mixing import mix_counts
+from lakeline.llm.periodic_runs import collapse_runs
+from lakeline.llm.phrases import collocations
 from lakeline.llm.quality import QualityModel, fit_quality
 from lakeline.llm.secret_scan import FORMATS, find_secrets
+from lakeline.llm.sharding import assign_shards, number_slots
 from lakeline.llm.simhash import near_duplicates
 from lakeline.llm.substring_dedup import drop_repeated_passages
 from lakeline.llm.suffix_dedup import drop_repeated_strings
@@ -134,3 +137,43 @@ def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without the lines that ten documents or more share."""
     cut = drop_common_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"), min_documents=10)
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Stretches of twelve words or more that repeat themselves at once in each document, the
+    longest of them, and what remains when each keeps one period."""
+    found = collapse_runs(docs.select("doc_id", "text"), shortest=12)
+    longest = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    )
+    line = lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length DIV -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and place in the shard of each document, for 16 shards of nearly equal bytes."""
+    dealt = assign_shards(_table(spark, tables_dir, "documents").select("doc_id", "text"), shards=16)
+    return number_slots(dealt.select("doc_id", "size", F.crc32(text_bytes()).alias("text_crc32"), "shard")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def standing_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most among those that occur a hundred
+    times or more."""
+    return collocations(_table(spark, tables_dir, "documents"), min_count=100, absorbed_at=100, most=2000)
