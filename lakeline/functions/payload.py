@@ -30,6 +30,9 @@ MICROS_PER_DAY = 86_400_000_000
 # The first and last millisecond of the years 1 to 9999, which TIMESTAMP covers.
 FIRST_MILLI, LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
+# Blank text, or an opening brace and no closing one but at the very end.
+BLANK_OR_FLAT = r"^[\x00-\x20]*+(\{[^}]*+(\}[\x00-\x20]*+)?)?\z"
+
 
 def payload_schema(ddl: str) -> T.StructType:
     """A payload DDL string as a struct type (public parser; names may be back-quoted)."""
@@ -47,17 +50,19 @@ def parse_json(
 ) -> Column:
     """Permissive JSON parse into a struct.
 
-    NULL, empty or blank text gives a NULL struct.  Text that is not a JSON object (malformed,
-    truncated, an array, ``null``, an object followed by more text) gives a non-NULL struct of NULLs.  A field whose value does
-    not fit its type is NULL while its siblings keep their values.  Names match exactly; unknown
-    fields are ignored.  With ``corrupt_field`` the struct gains that STRING field, holding the
-    raw text whenever the record did not parse cleanly.
+    NULL, empty or blank text (nothing above U+0020) gives a NULL struct.  Text that is not a JSON
+    object (malformed, truncated, an array, ``null``, an object followed by more text) gives a
+    non-NULL struct of NULLs.  A field whose value does not fit its type is NULL while its siblings
+    keep their values.  Names match exactly; unknown fields are ignored.  With ``corrupt_field``
+    the struct gains that STRING field, holding the raw text whenever the record did not parse
+    cleanly.
     """
     col = F.col(text) if isinstance(text, str) else text
     struct = payload_schema(schema) if isinstance(schema, str) else schema
-    # The parser stops after the first object; as the only element of an array it must stand alone.
+    # The parser stops after the first object.  Where more could follow, a second parse tells: as
+    # the only element of an array, the object must stand alone.
     elements = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(T.StructType().add("_", "string")))
-    followed = (F.trim(col) != "") & (F.coalesce(F.size(elements), F.lit(0)) != 1)
+    followed = ~col.rlike(BLANK_OR_FLAT) & (F.coalesce(F.size(elements), F.lit(0)) != 1)
     whole = F.when(followed, F.lit("not one object")).otherwise(col)
     if corrupt_field is None:
         return F.from_json(whole, struct)

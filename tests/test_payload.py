@@ -21,6 +21,15 @@ JSON_CASES = [
     (None, None, False),
     ("", None, False),
     ("   ", None, False),
+    ("\n", None, False),
+    (" \t\r\n ", None, False),
+    ('\n{"a":1,"timestamp":1999}\n', (1, 1999), False),
+    ('{"a":1,"x":{"y":{}}}', (1, None), False),
+    ('{"a":1,"x":"}"} ', (1, None), False),
+    ('{"a":1} {"a":2}', (None, None), True),
+    ('{"a":1}x', (None, None), True),
+    ("[]", (None, None), True),
+    ("3", (None, None), True),
     ("{}", (None, None), False),
     ('{"A":1,"x":2}', (None, None), False),
     ("not json", (None, None), True),
@@ -57,9 +66,11 @@ def test_corrupt_field_flags_unclean_records(payloads):
 def test_expectations_count_null_as_failed(spark, payloads):
     df = payloads.select(F.lit(None).cast("string").alias("topic"), parse_json("s", SCHEMA).alias("parsed_records"))
     rows = {r.rule: (r.passed, r.failed) for r in expectation_report(df, BRONZE_EXPECTATIONS).collect()}
-    assert rows == {"valid_topic": (0, 12), "valid records": (9, 3)}
+    missing = sum(expected is None for _, expected, _ in JSON_CASES)
+    assert rows == {"valid_topic": (0, len(JSON_CASES)), "valid records": (len(JSON_CASES) - missing, missing)}
     custom = expectation_report(df, [Expectation("positive", "parsed_records.a > 0")]).first()
-    assert (custom.passed, custom.failed) == (1, 11)
+    held = sum(expected is not None and (expected[0] or 0) > 0 for _, expected, _ in JSON_CASES)
+    assert (custom.passed, custom.failed) == (held, len(JSON_CASES) - held)
 
 
 def test_event_time_truncates_toward_zero(spark):
