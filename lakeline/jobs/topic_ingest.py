@@ -14,16 +14,20 @@ Run it with ``spark-submit`` (and Spark's Kafka connector), or::
 
     python -m lakeline.jobs.topic_ingest --config ingest.yaml
 
-Each run appends what has arrived since the last one and prints what every table holds.
+Each run appends what has arrived since the last one and prints what every table holds.  With
+``--follow`` the job keeps running and takes in records as they arrive, until it is interrupted or
+terminated.
 """
 
 from __future__ import annotations
 
 import argparse
 import os
+import signal
 import string
-from collections.abc import Mapping
-from functools import reduce
+import threading
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from pathlib import Path
 
 import yaml
@@ -40,6 +44,7 @@ from lakeline.jobs.telemetry import (
 )
 from lakeline.session import fresh_schema, work_dir, with_recommended_conf
 from lakeline.sources.topic import connection_string, kafka_options, read_topic
+from lakeline.streaming.feeds import Feed, FeedGroup
 
 # How the records of each known feed are parsed.
 FEEDS = {"device": parse_device, "weather": parse_weather}
@@ -87,25 +92,38 @@ def table_summary(feed: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def ingest(spark: SparkSession, streams: Mapping[str, DataFrame], schema: str, root: str) -> DataFrame:
-    """Append all new records of each feed's stream to ``<schema>.<feed>_bronze``; summarise the tables.
+def feed_group(spark: SparkSession, streams: Mapping[str, Callable[[], DataFrame]], schema: str, root: str) -> FeedGroup:
+    """A group with one feed per topic stream, stored in ``<schema>.<feed>_bronze``.
 
     A feed keeps its data and its checkpoint under ``<root>/<feed>``, so a later run, also in a
-    new process, goes on where the last one ended.
+    new process, goes on where the last one ended.  Feeds without a parser of their own are taken
+    for device topics.
     """
-    summaries = []
-    for feed, records in streams.items():
-        table = bronze_table(f"{schema}.{feed}_bronze", f"{root}/{feed}")
-        table.run(FEEDS[feed](records))
-        summaries.append(table_summary(feed, table.read(spark)))
-    return reduce(DataFrame.unionByName, summaries)
+
+    def feed(name: str, records: Callable[[], DataFrame]) -> Feed:
+        parse = FEEDS.get(name, parse_device)
+        return Feed(name, bronze_table(f"{schema}.{name}_bronze", f"{root}/{name}"), lambda: parse(records()))
+
+    return FeedGroup(spark, [feed(name, records) for name, records in streams.items()])
+
+
+def ingest(spark: SparkSession, streams: Mapping[str, Callable[[], DataFrame]], schema: str, root: str) -> DataFrame:
+    """Append all new records of every feed, side by side; summarise the tables.
+
+    Feeds that cannot read their topic are named in an error after the others are done.
+    """
+    group = feed_group(spark, streams, schema, root)
+    group.run_available()
+    if failed := [feed.name for feed in group.feeds if feed.failed]:
+        raise RuntimeError(f"no records from feeds: {', '.join(failed)}")
+    return reduce(DataFrame.unionByName, [table_summary(feed.name, feed.table.read(spark)) for feed in group.feeds])
 
 
 def configured_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest both topics, streamed from their envelope tables, into new bronze tables."""
     streams = {
-        "device": topic_table_stream(spark, tables_dir, DEVICE_TOPIC),
-        "weather": topic_table_stream(spark, tables_dir, WEATHER_TOPIC),
+        "device": lambda: topic_table_stream(spark, tables_dir, DEVICE_TOPIC),
+        "weather": lambda: topic_table_stream(spark, tables_dir, WEATHER_TOPIC),
     }
     return ingest(spark, streams, fresh_schema(spark, "ingest"), work_dir(spark, "topic-ingest"))
 
@@ -124,10 +142,21 @@ GROUP BY feed
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Append new topic records to their bronze tables")
     parser.add_argument("--config", required=True, help="YAML file with schema, root and feeds")
-    config = load_config(parser.parse_args(argv).config)
+    parser.add_argument("--follow", action="store_true", help="keep running and take in records as they arrive")
+    parser.add_argument("--every", default="1 minute", help="time between batches while following")
+    args = parser.parse_args(argv)
+    config = load_config(args.config)
     spark = with_recommended_conf(SparkSession.builder.appName("topic-ingest")).getOrCreate()
-    streams = {feed: read_topic(spark, feed_options(s)) for feed, s in config["feeds"].items()}
-    ingest(spark, streams, config["schema"], config["root"]).show(truncate=False)
+    streams = {feed: partial(read_topic, spark, feed_options(s)) for feed, s in config["feeds"].items()}
+    if not args.follow:
+        ingest(spark, streams, config["schema"], config["root"]).show(truncate=False)
+        return
+    stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    group = feed_group(spark, streams, config["schema"], config["root"])
+    group.follow(stop, args.every)
+    group.report().show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -44,6 +44,12 @@ def _count_columns(expectations: Sequence[Expectation]) -> list[Column]:
     return cols
 
 
+def expectation_counts(df: DataFrame, expectations: Sequence[Expectation]) -> list[tuple[int, int]]:
+    """Passed and failed rows per rule."""
+    counts = df.agg(*_count_columns(expectations)).first()
+    return [tuple(counts[name] for name in _metric_names(i)) for i in range(len(expectations))]
+
+
 def expectation_report(df: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """One row per rule: ``rule``, ``passed`` and ``failed`` (false or NULL) counts."""
     if not expectations:

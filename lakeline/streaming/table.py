@@ -2,8 +2,9 @@
 
 A :class:`StreamingTable` is a catalog table over a folder written by Spark's file sink.  The
 sink's commit log and the query checkpoint make every micro-batch land exactly once, across
-restarts.  Rows are stored whether or not they pass the expectations, so the counts are taken
-from the stored rows and cover every batch.
+restarts.  Rows are stored whether or not they pass the expectations.  They are counted once, when
+a report or a running ingest asks for the counts; the totals are kept among the table's properties,
+together with the number of the last batch of files that they cover.
 
 A full refresh is honoured only when the table allows it (``pipelines.reset.allowed``); then the
 table's data folder and checkpoint are replaced together by fresh ones.  Nothing is deleted.  The
@@ -12,6 +13,8 @@ catalog holds the table's properties and current folder, so any process can cont
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import re
 from collections.abc import Sequence
@@ -22,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeline.sinks.tables import ensure_schema
-from lakeline.streaming.expectations import Expectation, expectation_report
+from lakeline.streaming.expectations import Expectation, expectation_counts
 
 log = logging.getLogger(__name__)
 
 RESET_ALLOWED = "pipelines.reset.allowed"
+COUNTS = "expectations.counts"
 
 
 def _sql_type(dtype: T.DataType) -> str:
@@ -104,7 +108,8 @@ class StreamingTable:
         ddl += f" LOCATION {_quote(self.location)}"
         spark.sql(ddl)
 
-    def _start(self, stream: DataFrame, trigger: dict):
+    def begin(self, stream: DataFrame, trigger: dict):
+        """Start appending ``stream`` with the given trigger settings; returns the query."""
         spark = stream.sparkSession
         self._continue(spark)
         self.create(spark, stream.schema)
@@ -123,7 +128,7 @@ class StreamingTable:
         """Consume everything available now and append it; returns how many micro-batches the
         table has taken since it was created or last refreshed."""
         spark = stream.sparkSession
-        query = self._start(stream, {"availableNow": True})
+        query = self.begin(stream, {"availableNow": True})
         try:
             finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
             if finished is False:
@@ -141,7 +146,7 @@ class StreamingTable:
         Call :meth:`refresh_partitions` now and then (and after stopping), so that readers of the
         catalog table see new dates.
         """
-        return self._start(stream, {"processingTime": processing_time})
+        return self.begin(stream, {"processingTime": processing_time})
 
     def refresh_partitions(self, spark: SparkSession) -> None:
         """Register date folders written since the last call, for readers of the catalog table."""
@@ -164,9 +169,48 @@ class StreamingTable:
             df = spark.createDataFrame([], self.schema)  # nothing has arrived yet
         return df.select(*[f"`{c}`" for c in self.columns])
 
+    def count_new_rows(self, spark: SparkSession) -> dict[str, tuple[int, int]]:
+        """Passed and failed rows of each expectation, over all rows stored so far.
+
+        Only rows stored since the last call are read, as a stream of the table's committed files.
+        The totals and the number of their last batch change together, so a batch that is repeated
+        after a crash is recognised and counts once.  Changed expectations start from the first row.
+        """
+        if not self.expectations:
+            raise ValueError("no expectations given")
+        if self.schema is None and not self._continue(spark):
+            raise ValueError(f"{self.name} does not exist")
+        rules = hashlib.sha256(repr(list(self.expectations)).encode()).hexdigest()[:16]
+
+        def totals() -> dict:
+            held = json.loads(stored_properties(spark, self.name).get(COUNTS, "{}"))
+            fresh = {"rules": rules, "batch": -1, "counts": [[0, 0] for _ in self.expectations]}
+            return held if held.get("rules") == rules else fresh
+
+        def add(batch: DataFrame, number: int) -> None:
+            known = totals()
+            if number <= known["batch"]:
+                return
+            new = expectation_counts(batch, self.expectations)
+            known["counts"] = [[p + q, f + g] for (p, f), (q, g) in zip(known["counts"], new, strict=True)]
+            value = _quote(json.dumps({**known, "batch": number}))
+            spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_quote(COUNTS)} = {value})")
+
+        try:
+            # Files count however late the next call comes.
+            stored = spark.readStream.format(self.format).schema(self.schema).option("maxFileAge", "36500d").load(self.location)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        else:
+            query = stored.writeStream.foreachBatch(add).option("checkpointLocation", f"{self.root}/g{self.generation}/counts-{rules}")
+            query.trigger(availableNow=True).start().awaitTermination()
+        return {e.name: (passed, failed) for e, (passed, failed) in zip(self.expectations, totals()["counts"], strict=True)}
+
     def expectation_report(self, spark: SparkSession) -> DataFrame:
         """``(rule, passed, failed)`` over all stored rows."""
-        return expectation_report(self.read(spark), self.expectations)
+        counts = self.count_new_rows(spark)
+        return spark.createDataFrame([(rule, *of) for rule, of in counts.items()], "rule string, passed bigint, failed bigint")
 
     def full_refresh(self, spark: SparkSession) -> bool:
         """Reset data and checkpoint together, or refuse when the table forbids it.
@@ -180,6 +224,7 @@ class StreamingTable:
             log.info("full refresh of %s refused: %s=false", self.name, RESET_ALLOWED)
             return False
         self.generation += 1
+        self.properties.pop(COUNTS, None)
         # The table is external, so dropping it removes only the catalog entry (and its
         # partition list); it is registered again over the fresh, empty generation.
         spark.sql(f"DROP TABLE {self.name}")
