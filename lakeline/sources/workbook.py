@@ -12,18 +12,18 @@ file passes through the driver.  Row 1 is the header and is not output.
   text: stored number text, date cells as above.  The headers are compared first, so the output
   schema is known before the rows are read.
 
-:class:`WorkbookDataSource` offers the same reader as ``spark.read.format("xlsx")`` for files on
-a path every executor can open, with one input partition per workbook.
+:class:`WorkbookDataSource` offers the same reader as ``spark.read.format("xlsx")``, for local paths
+and object stores alike, with one input partition per workbook.
 """
 
 from __future__ import annotations
 
-import glob
-import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from decimal import Decimal, InvalidOperation
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -251,12 +251,51 @@ def read_workbooks(files: DataFrame, schema: T.StructType | str | None = None) -
 # --- spark.read.format("xlsx") -------------------------------------------------------------
 
 
-def _list_workbooks(path: str) -> list[str]:
-    if os.path.isdir(path):
-        found = glob.glob(os.path.join(path, "**", "*.xlsx"), recursive=True)
+OpenFileSystem = Callable[[str], tuple[fs.FileSystem, str]]
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that ``path`` names, and the path within it.
+
+    Takes local paths and the URIs of S3, GCS, Azure, HDFS and ViewFS in the spelling that Spark
+    uses for them.  Logins come from the environment of the driver and the executors.
+    """
+    scheme, colon, rest = path.partition("://")
+    if colon:
+        return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
+    return fs.LocalFileSystem(), path.removeprefix("file:")
+
+
+_GLOB = re.compile(r"\*\*/|\*\*|\*|\?|\[!?[^]/]+\]|.", re.DOTALL)
+
+
+def _matching(pattern: str) -> re.Pattern:
+    """A glob as a regular expression; ``**`` spans folders."""
+    known = {"**/": "(?:.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
+
+    def piece(token: str) -> str:
+        if len(token) > 1 and token[0] == "[":
+            return "[" + token[1:-1].replace("\\", "\\\\").replace("!", "^", token[1] == "!") + "]"
+        return known.get(token) or re.escape(token)
+
+    return re.compile("".join(map(piece, _GLOB.findall(pattern))), re.DOTALL)
+
+
+def list_workbooks(store: fs.FileSystem, path: str) -> list[str]:
+    """Workbooks at ``path``: one file, a folder with all its subfolders, or a glob.  Names that
+    start with ``_`` or ``.`` are skipped."""
+    path = path.rstrip("/") or "/"
+    info = store.get_file_info(path)
+    if info.type == fs.FileType.File:
+        return [path]
+    if info.type == fs.FileType.Directory:
+        folder, wanted = path, _matching("**.xlsx")
     else:
-        found = glob.glob(path, recursive=True)
-    return sorted(p for p in found if not os.path.basename(p).startswith(("_", ".")))
+        plain = re.split(r"[*?\[]", path, maxsplit=1)[0]
+        folder, wanted = plain.rpartition("/")[0] or ("/" if path.startswith("/") else "."), _matching(path)
+    found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+    files = [f for f in found if f.type == fs.FileType.File and not f.base_name.startswith(("_", "."))]
+    return sorted(f.path for f in files if wanted.fullmatch(f.path.removeprefix("./") if folder == "." else f.path))
 
 
 class WorkbookPartition(InputPartition):
@@ -270,10 +309,12 @@ class WorkbookDataSource(DataSource):
 
     ``path`` is a workbook, a folder (searched recursively) or a glob.  Without a schema the
     columns are the first workbook's cleaned headers, all STRING, and every other workbook's
-    headers are checked against them when it is read.
+    headers are checked against them when it is read.  The path may lie in any store that
+    :func:`file_system` opens, or that the function given to :func:`register` does.
     """
 
     named_by_header = False
+    open_file_system: OpenFileSystem = staticmethod(file_system)
 
     @classmethod
     def name(cls) -> str:
@@ -283,14 +324,16 @@ class WorkbookDataSource(DataSource):
         path = self.options.get("path")
         if not path:
             raise ValueError("the xlsx source needs a path option")
-        return _list_workbooks(path)
+        return list_workbooks(*self.open_file_system(path))
+
+    def _open(self) -> fs.FileSystem:
+        return self.open_file_system(self.options["path"])[0]
 
     def schema(self) -> str:
         paths = self._paths()
         if not paths:
             raise ValueError(f"no workbooks under {self.options.get('path')!r}")
-        with open(paths[0], "rb") as fh:
-            header, _ = header_and_rows(fh.read())
+        header, _ = header_and_rows(_content(self._open(), paths[0]))
         names = column_names(header)
         self.named_by_header = True
         if len({n.lower() for n in names}) != len(names):
@@ -298,27 +341,41 @@ class WorkbookDataSource(DataSource):
         return ", ".join(f"`{n}` STRING" for n in names)
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return WorkbookReader(schema, self._paths(), self.named_by_header)
+        return WorkbookReader(schema, self._paths(), self.named_by_header, self._open)
+
+
+def _content(store: fs.FileSystem, path: str) -> bytes:
+    with store.open_input_stream(path) as file:
+        return file.read()
 
 
 class WorkbookReader(DataSourceReader):
-    def __init__(self, schema: T.StructType, paths: list[str], check_header: bool):
+    def __init__(self, schema: T.StructType, paths: list[str], check_header: bool, open_store: Callable[[], fs.FileSystem]):
         self.schema = schema
         self.check_header = check_header
         self.paths = paths
+        self.open_store = open_store
 
     def partitions(self) -> list[InputPartition]:
         return [WorkbookPartition(p) for p in self.paths]
 
     def read(self, partition: WorkbookPartition) -> Iterator[tuple]:
-        with open(partition.path, "rb") as fh:
-            content = fh.read()
+        content = _content(self.open_store(), partition.path)
         yield from rows_of_workbook(partition.path, content, self.schema, self.check_header)
 
 
-def register(spark) -> None:
-    """Make ``format("xlsx")`` available in this session."""
-    spark.dataSource.register(WorkbookDataSource)
+def register(spark, open_file_system: OpenFileSystem = file_system) -> None:
+    """Make ``format("xlsx")`` available in this session.
+
+    ``open_file_system`` turns a path into an Arrow file system and the path within it, on the
+    driver and on executors.  Give one for stores that need an own login or endpoint.
+    """
+
+    class Workbooks(WorkbookDataSource):
+        pass
+
+    Workbooks.open_file_system = staticmethod(open_file_system)
+    spark.dataSource.register(Workbooks)
 
 
 __all__ = [

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 
 from lakeline.sources import workbook as wb
@@ -127,3 +128,41 @@ def test_data_source_checks_every_header(spark, tmp_path):
     assert spark.read.format("xlsx").schema("x STRING, y STRING").load(str(tmp_path)).count() == 2
     with pytest.raises(Exception, match="b.xlsx: headers"):
         spark.read.format("xlsx").load(str(tmp_path)).collect()
+
+
+def open_vault(uri):
+    """A store with a scheme of its own; ``vault://<folder>/<path>`` keeps its files in that folder."""
+    scheme, path = uri.split("://")
+    assert scheme == "vault"
+    folder, _, inner = path.partition("!")
+    return fs.SubTreeFileSystem(folder, fs.LocalFileSystem()), inner
+
+
+def test_data_source_reads_other_stores(spark, tmp_path, files):
+    (tmp_path / "hr" / "2024").mkdir(parents=True)
+    for r in files.collect():
+        (tmp_path / "hr" / "2024" / r.path.split("/")[-1]).write_bytes(r.content)
+    wb.register(spark, open_vault)
+    try:
+        read = lambda inner: spark.read.format("xlsx").option("path", f"vault://{tmp_path}!{inner}")
+        assert read("hr").schema(SCHEMA).load().count() == 4
+        assert read("hr/*/a.xlsx").load().columns[1] == "FullName"
+        assert read("hr/**/[ab].xlsx").schema(SCHEMA).load().count() == 4
+    finally:
+        wb.register(spark)
+
+
+def test_listing_takes_files_folders_and_globs(tmp_path):
+    for name in ("a.xlsx", "b/c.xlsx", "b/d/e.xlsx", "b/_f.xlsx", "b/g.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    listed = lambda path: [p.removeprefix(f"{tmp_path}/") for p in wb.list_workbooks(*wb.file_system(path))]
+    assert listed(str(tmp_path)) == listed(f"file://{tmp_path}/") == ["a.xlsx", "b/c.xlsx", "b/d/e.xlsx"]
+    assert listed(f"{tmp_path}/b/?.xlsx") == ["b/c.xlsx"] and listed(f"{tmp_path}/**/[!a].xlsx") == ["b/c.xlsx", "b/d/e.xlsx"]
+    assert listed(f"{tmp_path}/a.xlsx") == ["a.xlsx"] and listed(f"{tmp_path}/none") == []
+
+
+def test_object_store_paths_are_known():
+    # Opening needs no connection yet.
+    store, path = wb.file_system("gs://anonymous@landing/hr/a.xlsx")
+    assert (store.type_name, path) == ("gcs", "landing/hr/a.xlsx")
