@@ -16,6 +16,7 @@ from lakeline.operators.dedupe import dedupe_keys, latest_per_key, next_value_pe
 from lakeline.plans.spec import SPEC_DIR, run_spec
 from lakeline.session import fresh_schema
 from lakeline.sinks.tables import write_table
+from lakeline.sinks.upsert import LatestRowTable
 from lakeline.sources.files import read_table
 from lakeline.streaming.expectations import Expectation, expectation_report
 
@@ -49,6 +50,11 @@ def latest_customer_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(df, ["c_custkey"], ["c_updated_at"])
 
 
+def customer_table(name: str) -> LatestRowTable:
+    """The customers of table ``name``, kept up to date from export files."""
+    return LatestRowTable(name, key="c_custkey", latest_by="c_updated_at", untracked=["c_source_file"], buckets=16)
+
+
 CONFORM_CUSTOMER_SQL = """
 SELECT CAST(c_custkey AS INTEGER) AS c_custkey, c_name, c_address,
        CAST(c_nationkey AS INTEGER) AS c_nationkey, c_phone,
