@@ -20,8 +20,10 @@ FORMATS: dict[str, tuple[str, int, int]] = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{16,}+", 0, 16),
 }
-# Candidates for the randomness tests: long runs of the characters that encodings use.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# Candidates for the randomness tests: 20 or more of the characters that encodings use.  An equals
+# sign can only fill up the end; elsewhere it stands between a name and its value.
+_CODE = "[A-Za-z0-9+/_-]"
+TOKEN = rf"(?<!{_CODE})(?:{_CODE}{{20,}}+={{0,2}}+|{_CODE}{{19}}=|{_CODE}{{18}}==)"
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Encodings from the narrowest to the widest: what their tokens look like, and their alphabet.
 ENCODINGS = [
