@@ -1,12 +1,15 @@
 """Turn raw documents into a training mix: filter, clean, deduplicate, decontaminate and weigh.
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on all that its predecessor kept; its
-result is written as Parquet and read again as the next one's ``docs``.
+result is written as Parquet and read again as the next one's ``docs``.  A NULL text counts as an
+empty one, repeated rows are documents of their own until the near-duplicate stage keeps one of
+them, and columns besides ``doc_id``, ``text`` and ``source`` pass through, whatever their names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeline.llm.decontaminate import without_benchmark
 from lakeline.llm.line_dedup import drop_common_lines
@@ -24,9 +27,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that ten documents or more share; ``n_chars`` follows the cleaned text."""
-    return drop_common_lines(docs, min_documents=10).selectExpr(
-        *[f"bigint(length(text)) AS {c}" if c == "n_chars" else f"`{c}`" for c in docs.columns]
-    )
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("others")
+    cleaned = drop_common_lines(docs.select(others, "text"), min_documents=10)
+    fresh = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cleaned.select(*[fresh.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

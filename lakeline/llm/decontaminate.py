@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeline.llm.seeds import slot_filter, word_runs
-from lakeline.llm.tables import stored
+from lakeline.llm.tables import stored, unpacked, whole_row
 
 
 def tiles(places: np.ndarray, item_places: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -88,4 +88,5 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     text_id = F.md5(F.coalesce("text", F.lit("")))
     matched = benchmark_matches(docs.select(text_id.alias("text_id"), "text"), benchmark, key="text_id", **options)
     matched = stored(matched.select("text_id").distinct(), "contaminated")
-    return docs.join(matched, text_id == F.col("text_id"), "left_anti")
+    rows = docs.select(whole_row(docs).alias("row"), text_id.alias("text_id"))
+    return unpacked(rows.join(matched, "text_id", "left_anti"), "row", docs.columns, {})

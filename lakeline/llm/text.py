@@ -55,15 +55,24 @@ def by_slice(texts: pa.Array, scan: Callable[[np.ndarray, np.ndarray], pa.Array]
 
 
 @lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = np.uint64(pow(base, -1, 1 << 64))
-    up, down = np.full(size, base, np.uint64), np.full(size, inverse, np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
-
-
-def _powers_for(base: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(int(base), 1 << max(20, int(size).bit_length()))
+def _kept_powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` and of its inverse, as many as a slice needs."""
+    tables = []
+    for factor in (base, pow(base, -1, 1 << 64)):
+        powers = np.full(SLICE_BYTES + 1, factor, np.uint64)
+        powers[0] = 1
+        tables.append(np.multiply.accumulate(powers))
+    return tuple(tables)
+
+
+def _powers(base: np.uint64, size: int) -> tuple[np.ndarray, np.ndarray]:
+    up, down = _kept_powers(int(base))
+    if size <= len(up):
+        return up, down
+    # A longer text gets its own tables, block by block, and they go with it.
+    blocks = np.arange(-(-size // SLICE_BYTES))
+    steps = [np.array([pow(int(table[1]), int(b) * SLICE_BYTES, 1 << 64) for b in blocks], np.uint64) for table in (up, down)]
+    return tuple((step[:, None] * table[:SLICE_BYTES]).ravel() for step, table in zip(steps, (up, down), strict=True))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -83,7 +92,7 @@ class RunHash:
     """
 
     def __init__(self, values: np.ndarray, base: np.uint64 = MULTIPLIER):
-        up, self._down = _powers_for(base, len(values) + 1)
+        up, self._down = _powers(base, len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=self._sums[1:])
 

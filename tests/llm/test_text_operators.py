@@ -23,6 +23,8 @@ from lakeline.llm.suffix_dedup import drop_repeated_strings
 
 SCHEMA = "doc_id long, text string, source string, `row` string, n_lines long, `a.b` int"
 
+SCHEMA_COLUMNS = ["doc_id", "text", "source", "row", "n_lines", "a.b"]
+
 
 def table(spark, texts, schema=SCHEMA):
     """Documents with columns whose names clash with helpers or results."""
@@ -64,6 +66,17 @@ def test_repeated_strings_equal_brute_force(spark, most_windows):
     assert list(map(got.get, range(len(texts)))) == without_repeats([(t or "").encode() for t in texts], 60)
 
 
+def test_text_longer_than_a_slice_equals_brute_force(spark):
+    rng = random.Random(9)
+    shared = "".join(rng.choices("abcdef", k=500))
+    part = lambda n: "".join(rng.choices("abcdef", k=n))
+    long = part(1_100_000) + shared + part(1_200_000) + shared + part(300)
+    texts = ["x" + shared[:450], long]
+    rows = {r["doc_id"]: r for r in drop_repeated_strings(table(spark, texts), 400).select("doc_id", "kept", "removed").collect()}
+    want = without_repeats([t.encode() for t in texts], 400)
+    assert [bytes(rows[i]["kept"]) for i in range(2)] == want and len(rows[1]["removed"]) == 2
+
+
 def test_common_lines_equal_brute_force(spark):
     rng = random.Random(1)
     texts = ["\n".join(rng.choice(["Menu", " menu\t", "É", "é", "", f"own {i}"]) for _ in range(5)) for i in range(40)]
@@ -205,6 +218,17 @@ def test_random_tokens_are_told_from_structured_ones(spark):
     assert len(found & set(range(50))) >= 45 and not found & set(range(50, 54))
 
 
+def test_random_values_are_found_behind_any_name(spark):
+    """Names and values are made up for the test."""
+    rng = random.Random(11)
+    names = ["CLIENT_CREDENTIAL", "DATABASE_ADMINISTRATOR_LOGIN", "x", "export AUTH_2"]
+    values = ["".join(rng.choices(string.ascii_letters + string.digits, k=24)) + rng.choice(["", "=", "=="]) for _ in range(100)]
+    texts = [f"{rng.choice(names)}={value}\n" for value in values]
+    found = find_secrets(table(spark, texts)).collect()
+    spans = {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == "random"] for r in found}
+    assert sum(spans[i] == [values[i]] for i in range(100)) >= 95
+
+
 def test_random_tokens_of_any_length_are_found_among_structured_ones(spark):
     """Keys and addresses are made up for the test."""
     rng = random.Random(7)
@@ -232,7 +256,8 @@ def test_reordered_and_edited_benchmark_passages_are_found(spark):
     items = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
     found = benchmark_matches(table(spark, texts), items).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 1), (2, 1)]
-    kept = without_benchmark(table(spark, texts), items)
+    kept = without_benchmark(table(spark, texts).withColumn("text_id", F.lit(1)), items)
+    assert kept.columns == [*SCHEMA_COLUMNS, "text_id"]
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(3, len(texts)))
 
 
