@@ -44,6 +44,7 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         length.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "removed",
     )
 
 
