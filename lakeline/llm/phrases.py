@@ -9,6 +9,7 @@ sample missed, and a further pass counts all that it makes possible.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +30,14 @@ FILTER_BITS = 1 << 26
 _MAP_BITS = 1 << 15
 # Counts that a task holds before it passes them on.
 HELD = 1 << 22
+# The first six bytes of a hash; filters use its first bits.
+CUT = np.uint64(0xFFFFFFFFFFFF0000)
+_SLOT_SHIFT = 64 - (FILTER_BITS.bit_length() - 1)
 
 
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
     """A bitmap of the hashes in column ``phrase``, built from fixed-size partial bitmaps."""
-    slot = F.col("phrase").bitwiseAND(F.lit(FILTER_BITS - 1))
+    slot = F.shiftrightunsigned("phrase", _SLOT_SHIFT)
     parts = phrases.groupBy(F.floor(slot / _MAP_BITS).alias("part")).agg(F.bitmap_construct_agg(slot % _MAP_BITS).alias("bits"))
     whole = np.zeros((FILTER_BITS // _MAP_BITS, _MAP_BITS // 8), np.uint8)
     for part, bits in parts.collect():
@@ -42,7 +46,7 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
 
 
 def _in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes & np.uint64(FILTER_BITS - 1)
+    slots = hashes >> np.uint64(_SLOT_SHIFT)
     return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -94,14 +98,33 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[order][first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def _hash_counts(texts: DataFrame, proposed: np.ndarray, lengths: range) -> DataFrame:
-    """Count the phrases of so many words whose parts are all proposed, by hash: single words, the
-    proposed phrases and their negative border."""
+def _buckets(texts: DataFrame) -> int:
+    """Counts travel in blocks, one for each bucket of hashes; several buckets to a partition keep
+    the partitions even."""
+    return 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _often(texts: DataFrame, proposed: np.ndarray, lengths: range, min_count: int) -> DataFrame:
+    """Hashes of the phrases of so many words that occur ``min_count`` times or more, among those
+    whose parts are all proposed: single words, the proposed phrases and their negative border.
+
+    The hashes are cut to six bytes.  Two phrases that then look equal can only add a phrase too
+    many here, and all are counted again by their words.
+    """
     known = texts.sparkSession.sparkContext.broadcast(proposed)
+    buckets = _buckets(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["phrase", "count"])
+        def blocks(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            # Sorted keys, the first byte of all before the second: most of those bytes repeat.
+            edges = np.searchsorted((keys >> np.uint64(32)).astype(np.int64) * buckets >> 32, np.arange(buckets + 1))
+            spans = list(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True))
+            raw = keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6]
+            counts = np.minimum(counts, min_count).astype("<u4").view(np.uint8).reshape(-1, 4)
+            columns = [[np.ascontiguousarray(values[a:b].T).tobytes() for a, b in spans] for values in (raw, counts)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(range(buckets), pa.int32()), *[pa.array(c, pa.binary()) for c in columns]], ["bucket", "phrases", "counts"]
+            )
 
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for found, _ in _scanned(batches):
@@ -109,17 +132,29 @@ def _hash_counts(texts: DataFrame, proposed: np.ndarray, lengths: range) -> Data
                 hashes = found.hashes[n]
                 if n > 1:
                     hashes = hashes[found.extending(n, _in(known.value, found.hashes[n - 1]))]
-                held.append(np.unique(hashes, return_counts=True))
+                held.append(np.unique(hashes & CUT, return_counts=True))
             if sum(len(keys) for keys, _ in held) > HELD:
                 held = [_merged(held)]
                 if len(held[0][0]) > HELD // 2:
-                    yield batch(*held.pop())
+                    yield blocks(*held.pop())
         if held:
-            yield batch(*_merged(held))
+            yield blocks(*_merged(held))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            for phrases, counts in zip(batch["phrases"], batch["counts"], strict=True):
+                raw = np.frombuffer(phrases.as_buffer(), np.uint8).reshape(6, -1)
+                keys = np.zeros((raw.shape[1], 8), np.uint8)
+                keys[:, :6] = raw.T
+                counts = np.ascontiguousarray(np.frombuffer(counts.as_buffer(), np.uint8).reshape(4, -1).T)
+                parts.append((keys.view(">u8").ravel().astype(np.uint64), counts.view("<u4").ravel().astype(np.int64)))
+        if parts:
+            keys, counts = _merged(parts)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[counts >= min_count].view(np.int64))], ["phrase"])
 
-    counts = texts.mapInArrow(count, "phrase bigint, count bigint")
-    # Tasks have added up their own counts, so another partial aggregation would only cost time.
-    return counts.repartition("phrase").groupBy("phrase").agg(F.sum("count").alias("count"))
+    blocks = texts.mapInArrow(count, "bucket int, phrases binary, counts binary")
+    return blocks.where("length(phrases) > 0").repartition("bucket").mapInArrow(add_up, "phrase bigint")
 
 
 def _named_counts(texts: DataFrame, proposed: np.ndarray, frequent: np.ndarray) -> DataFrame:
@@ -130,16 +165,25 @@ def _named_counts(texts: DataFrame, proposed: np.ndarray, frequent: np.ndarray)
     hid, however long, and nothing is left to expand.  The phrase without words counts all words.
     """
     bitmaps = texts.sparkSession.sparkContext.broadcast((proposed, frequent))
-    schema = "lang string, words int, phrase string, count bigint"
+    buckets = _buckets(texts)
+    names_of = ["lang", "words", "phrase"]
+    one = pa.struct([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("count", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[int | str, tuple[str, int, str]] = {}
         counts: dict[int | str, int] = {}
 
-        def batch() -> pa.RecordBatch:
+        def blocks() -> pa.RecordBatch:
             langs, words, phrases = zip(*names.values(), strict=True)
-            columns = [pa.array(langs, pa.string()), pa.array(words, pa.int32()), pa.array(phrases, pa.string())]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], ["lang", "words", "phrase", "count"])
+            rows = pa.StructArray.from_arrays(
+                [pa.array(c, field.type) for c, field in zip((langs, words, phrases, list(counts.values())), one, strict=True)], fields=list(one)
+            )
+            # Python's own hashes differ between processes.
+            bucket = np.array([zlib.crc32(phrase.encode()) % buckets for phrase in phrases])
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(edges), rows.take(pa.array(order)))
+            return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), lists], ["bucket", "phrases"])
 
         for found, langs in _scanned(batches):
             proposed, frequent = bitmaps.value
@@ -162,12 +206,21 @@ def _named_counts(texts: DataFrame, proposed: np.ndarray, frequent: np.ndarray)
                         phrase = b" ".join(found.data[begin:end].tobytes().split()).decode("utf-8", "replace")
                         names[key], counts[key] = (langs[found.text_of[place]], n, phrase), time
             if len(counts) > HELD // 8:
-                yield batch()
+                yield blocks()
                 names.clear(), counts.clear()
         if names:
-            yield batch()
+            yield blocks()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [pa.Table.from_struct_array(batch["phrases"].flatten()) for batch in batches]
+        if parts:
+            table = pa.concat_tables(parts).group_by(names_of).aggregate([("count", "sum")])
+            table = table.select([*names_of, "count_sum"]).rename_columns([*names_of, "count"])
+            yield from table.combine_chunks().to_batches()
 
-    return texts.mapInArrow(count, schema).groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
+    blocks = texts.mapInArrow(count, "bucket int, phrases array<struct<lang: string, words: int, phrase: string, count: bigint>>")
+    named = blocks.where("size(phrases) > 0").repartition("bucket")
+    return named.mapInArrow(add_up, "lang string, words int, phrase string, count bigint")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, sample: float = 1 / 16) -> DataFrame:
@@ -184,9 +237,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, sample: float = 1 /
     enough = max(1, int(min_count * sample / 2))
     proposed = np.zeros(FILTER_BITS // 8, np.uint8)
     for n in range(1, MOST_WORDS + 1):
-        proposed |= phrase_filter(_hash_counts(some, proposed, range(n, n + 1)).where(F.col("count") >= enough))
-    counted = _hash_counts(texts, proposed, range(1, MOST_WORDS + 1))
-    frequent = phrase_filter(counted.where(F.col("count") >= min_count))
+        proposed |= phrase_filter(_often(some, proposed, range(n, n + 1), enough))
+    frequent = phrase_filter(_often(texts, proposed, range(1, MOST_WORDS + 1), min_count))
     named = _named_counts(texts, proposed, frequent)
     return stored(named.where((F.col("count") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
 
