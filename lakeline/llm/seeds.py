@@ -53,12 +53,13 @@ def word_runs(length: int, only: bytes | None = None, text: str = "text") -> Col
     return found(text_bytes(text))
 
 
-def slot_filter(runs: DataFrame) -> bytes:
-    """One bit per slot that occurs in ``runs``, built from fixed-size partial bitmaps."""
+def slot_filter(runs: DataFrame, size: int = FILTER_BITS) -> bytes:
+    """A filter of ``size`` bits with one set for each ``slot`` in ``runs``, built from fixed-size
+    partial bitmaps."""
     maps = runs.groupBy(F.floor(F.col("slot") / _MAP_BITS).alias("part")).agg(
         F.bitmap_construct_agg(F.col("slot") % _MAP_BITS).alias("bits")
     )
-    whole = bytearray(FILTER_BITS // 8)
+    whole = bytearray(size // 8)
     for part, bits in maps.collect():
         whole[part * _MAP_BITS // 8 : part * _MAP_BITS // 8 + len(bits)] = bits
     return bytes(whole)

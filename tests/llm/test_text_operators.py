@@ -161,6 +161,34 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
         assert row["text"].encode() == kept + whole[at:]
 
 
+def test_removed_passages_against_all_word_windows(spark):
+    """Every removed word stands in a run of 20 words that came before, and a run of 30 words or
+    more that an earlier document has loses all but nine words at either edge."""
+    rng = random.Random(17)
+    words = lambda n: " ".join("".join(rng.choices("abé1", k=rng.randint(1, 4))) for _ in range(n))
+    shared = [words(rng.randint(15, 90)) for _ in range(12)]
+    texts = [" ".join(rng.choice([words(rng.randint(1, 40)), rng.choice(shared).upper(), rng.choice(shared) + ".\n"]) for _ in range(8)) for _ in range(40)]
+    rows = {r["doc_id"]: r["removed"] for r in drop_repeated_passages(table(spark, texts)).collect()}
+    earlier = set()
+    for i, text in enumerate(texts):
+        found = list(re.finditer(rb"[0-9A-Za-z\x80-\xff]+", text.encode()))
+        said = [m.group().lower() for m in found]
+        gone = [any(first <= m.start() < last for first, last in rows[i]) for m in found]
+        windows = [tuple(said[k : k + 20]) for k in range(len(said) - 19)]
+        allowed, certain = [False] * len(said), [False] * len(said)
+        for k, window in enumerate(windows):
+            if window in earlier or window in windows[: max(0, k - 19)]:
+                allowed[k : k + 20] = [True] * 20
+        common = [k for k, window in enumerate(windows) if window in earlier]
+        for k in common:
+            if all(tuple(said[k + j : k + j + 20]) in earlier for j in range(11) if k + j < len(windows)) and k + 10 < len(windows):
+                certain[k + 9 : k + 21] = [True] * 12
+        assert all(a or not g for a, g in zip(allowed, gone, strict=True))
+        assert all(g or not c for c, g in zip(certain, gone, strict=True))
+        earlier.update(windows)
+    assert sum(len(r) for r in rows.values()) > 40
+
+
 def test_repeated_passage_is_found_in_other_punctuation(spark):
     rng = random.Random(5)
     shared = sentences(rng, 12).replace(".", "").lower()
