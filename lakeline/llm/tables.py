@@ -7,19 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeline.session import work_dir
+from lakeline.sinks.tables import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under ``spark.checkpoint.dir`` and read it back.
-
-    Later steps then start from shared files instead of recomputing (or losing) what an executor
-    held.  The files stay until the checkpoint folder is expired.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "text_bytes", "unpacked", "whole_row"]
 
 
 def text_bytes(column: str = "text") -> Column:
