@@ -18,18 +18,45 @@ PHRASES = [
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 ]
-# Opening words of common notices: (label, words); edited copies are found as well.
+# Passages that only one license or family has, from headers and full texts: (label, words).  Edited
+# copies are found as well.  Names that differ in one word stand alone, so that no share hides it.
 NOTICES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("agpl-3", "gnu affero general public license"),
+    ("all-rights-reserved", "all rights reserved"),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
+    ("apache-2", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("artistic-2", "artistic license 2 0"),
+    ("boost-1", "any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd-3", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("cc-by", "creative commons attribution 4 0"),
+    ("cc-by-nc", "creative commons attribution noncommercial"),
+    ("cc-by-nd", "creative commons attribution noderivatives"),
+    ("cc-by-sa", "creative commons attribution sharealike"),
+    ("cc0-1", "cc0 1 0 universal"),
+    ("cc0-1", "waives abandons and surrenders all of affirmer s copyright and related rights and associated claims and causes of action"),
+    ("cddl", "common development and distribution license"),
+    ("epl-2", "eclipse public license v 2 0"),
+    ("eupl", "european union public licence"),
+    ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("gpl-2", "gnu general public license version 2"),
+    ("gpl-2", "the licenses for most software are designed to take away your freedom to share and change it"),
     ("gpl-3", "gnu general public license version 3"),
-    ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "under the terms of the gnu lesser general public license"),
+    ("gpl-3", "the licenses for most software and other practical works are designed to take away your freedom to share and change the works"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "gnu lesser general public license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-sa", "creative commons attribution sharealike"),
-    ("all-rights-reserved", "all rights reserved"),
+    ("mpl-2", "mozilla public license version 2 0"),
+    ("ms-pl", "microsoft public license"),
+    ("ofl-1", "to use study copy merge embed modify redistribute and sell modified and unmodified copies of the font software"),
+    ("postgresql", "provided that the above copyright notice and this paragraph and the following two paragraphs appear in all copies"),
+    ("psf-2", "python software foundation license version 2"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
 ]
 _SPAN = (
     T.StructType()

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from lakeline.llm.decontaminate import benchmark_matches, without_benchmark
-from lakeline.llm.license_scan import scan_licenses
+from lakeline.llm.license_scan import NOTICES, scan_licenses
 from lakeline.llm.line_dedup import drop_common_lines
 from lakeline.llm.secret_scan import find_secrets
 from lakeline.llm.simhash import _table_entries, close_pairs, fingerprint, near_duplicates, without_near_duplicates
@@ -223,6 +223,17 @@ def test_license_phrases_and_edited_notices(spark):
     assert len(rows) == len(texts) and rows[4]["n_words"] == 0
 
 
+def test_each_notice_tells_its_license_from_the_others(spark):
+    rows = scan_licenses(table(spark, [f"some words, {notice.upper()}; and more" for _, notice in NOTICES])).collect()
+    for row in rows:
+        label = NOTICES[row["doc_id"]][0]
+        assert {s["label"] for s in row["spans"] if s["share"] >= 0.9} == {label}
+    header = "under the terms of the GNU %s General Public License as published by the Free Software Foundation"
+    names = {"Lesser": "lgpl", "Affero": "agpl-3"}
+    for row in scan_licenses(table(spark, [header % name for name in names])).collect():
+        assert {s["label"] for s in row["spans"] if s["share"] >= 0.9} == {list(names.values())[row["doc_id"]]}
+
+
 def test_secret_positions_equal_python_regex(spark):
     rng = random.Random(4)
     pieces = ["password: ", "Token='", "api_key = ", "AKIA", "secret=", "é ", "deadbeef" * 3, "0123456789AB", "\n", "x.y/z-", '"']
