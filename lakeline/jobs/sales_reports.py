@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.jobs import read_input
+from lakeline.operators.totals import totals_above
 from lakeline.session import work_dir
 
 # Sold dates are numbered days; this one is 1970-01-01.
@@ -175,3 +176,51 @@ SELECT item_a, item_b, orders_together, a.n AS orders_a, b.n AS orders_b,
        CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT o) FROM baskets) / (a.n * b.n) AS lift
 FROM pairs JOIN items a ON a.i = item_a JOIN items b ON b.i = item_b
 """
+
+
+# Items that bring in the first 80% of revenue are class A, those up to 95% class B.
+CLASS_A, CLASS_B = 80, 95
+
+
+def item_revenue_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, rank and class of each item with a catalog line, all its versions together.
+
+    Lines equal in all columns were loaded twice and count once.  Items with equal revenue share
+    their rank and class, and those without revenue are class C.
+    """
+    lines = read_input(spark, tables_dir, "catalog_lines").distinct()
+    versions = read_input(spark, tables_dir, "product_versions").select("i_item_sk", "i_item_id")
+    revenue = F.coalesce(F.sum("cs_net_paid"), F.lit(0)).cast("decimal(17,2)")
+    items = lines.join(versions, F.col("cs_item_sk") == F.col("i_item_sk")).groupBy("i_item_id").agg(revenue.alias("revenue"))
+
+    earned = F.greatest("revenue", F.lit(0)).cast("decimal(30,2)")
+    levels = items.groupBy("revenue").agg(F.count("*").alias("items"), F.sum(earned).alias("earned"))
+    above = totals_above(levels, "revenue", ["items", "earned"])
+    total = items.agg(F.sum(earned)).scalar()
+
+    def within(percent: int) -> Column:
+        return (F.col("revenue") > 0) & (F.col("earned_above") * 100 < total * percent)
+
+    classes = above.select(
+        "revenue",
+        (F.col("items_above") + 1).cast("bigint").alias("revenue_rank"),
+        F.when(within(CLASS_A), "A").when(within(CLASS_B), "B").otherwise("C").alias("class"),
+    )
+    return items.join(classes, "revenue").select("i_item_id", "revenue", "revenue_rank", "class")
+
+
+ITEM_REVENUE_CLASSES_SQL = f"""
+WITH items AS (
+    SELECT i_item_id, CAST(coalesce(sum(cs_net_paid), 0) AS DECIMAL(17,2)) AS revenue
+    FROM (SELECT DISTINCT * FROM catalog_lines) JOIN product_versions ON cs_item_sk = i_item_sk GROUP BY i_item_id
+), summed AS (
+    SELECT *, rank() OVER (ORDER BY revenue DESC) AS revenue_rank, sum(greatest(revenue, 0)) OVER () AS total,
+           sum(greatest(revenue, 0)) OVER (ORDER BY revenue DESC RANGE UNBOUNDED PRECEDING)
+           - sum(greatest(revenue, 0)) OVER (PARTITION BY revenue) AS above
+    FROM items
+)
+SELECT i_item_id, revenue, revenue_rank,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN above * 100 < total * {CLASS_A} THEN 'A'
+            WHEN above * 100 < total * {CLASS_B} THEN 'B' ELSE 'C' END AS class
+FROM summed
+"""

@@ -192,3 +192,12 @@ def test_next_value_matches_brute_force(spark, rows):
         later = [w for kk, w in set(rows) if kk == k and w > v]
         expected[(k, v)] = min(later) if later else None
     assert got == expected
+
+
+def test_totals_above_cover_all_ranges(spark):
+    from lakeline.operators.totals import totals_above
+
+    values = [(v, v % 7) for v in range(-500, 500)]
+    found = totals_above(spark.createDataFrame(values, "level int, amount bigint").repartition(5), "level", ["amount"])
+    assert {r.level: r.amount_above for r in found.collect()} == {v: sum(a for w, a in values if w > v) for v, _ in values}
+    assert totals_above(spark.createDataFrame([], "level int, amount bigint"), "level", ["amount"]).count() == 0

@@ -18,6 +18,7 @@ DAY = dt.date
         (sales_reports.sales_category_monthly, sales_reports.SALES_CATEGORY_MONTHLY_SQL),
         (sales_reports.sales_version_as_of, sales_reports.SALES_VERSION_AS_OF_SQL),
         (sales_reports.items_bought_together, sales_reports.ITEMS_BOUGHT_TOGETHER_SQL),
+        (sales_reports.item_revenue_classes, sales_reports.ITEM_REVENUE_CLASSES_SQL),
         (readings.device_silver_load, payload_sql.DEVICE_READINGS_SQL),
         (readings.device_hourly_metrics, payload_sql.DEVICE_HOURS_SQL),
     ],
