@@ -77,3 +77,14 @@ def test_best_time_per_device_is_a_hash_aggregate(spark, sf_small):
 
 def test_price_changes_take_one_shuffle(spark, sf_small):
     assert _plan(sales.item_price_changes(spark, sf_small)).count("Exchange") == 1
+
+
+def test_change_impact_sends_no_table_through_the_driver(spark):
+    from lakeline.sources.file_tree import _one_notebook_further
+
+    pairs = spark.createDataFrame([("t", "/a", 1)], "table_name string, path string, steps long")
+    onward = spark.createDataFrame([("/a", "/b"), ("/a", "/a")], "through string, path string")
+    further = _one_notebook_further(pairs, onward, pairs)
+    assert [tuple(r) for r in further.collect()] == [("t", "/b")]
+    text = _plan(further)
+    assert "SortMergeJoin" in text and "Broadcast" not in text
