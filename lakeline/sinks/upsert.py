@@ -1,7 +1,8 @@
 """Keep a table with the latest row of every key up to date by small loads.
 
 A load reads its own rows and the parts of the table that hold their keys, and writes only the
-parts in which a row changes.
+parts in which a row changes.  The table's files are bucketed by key, so a load shuffles its own
+rows to them and never the table.
 """
 
 from __future__ import annotations
@@ -9,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeline.session import sql_conf, work_dir
 from lakeline.sinks.tables import write_table
 
-BUCKET = "_bucket"
+BUCKET = "_key_bucket"
 COUNTS = ("rows_read", "inserted", "updated", "unchanged", "rows_after")
 LOG_SCHEMA = f"load_no int, applied boolean, content string, {', '.join(f'{c} bigint' for c in COUNTS)}"
 
@@ -50,7 +51,7 @@ class LatestRowTable:
         spark = rows.sparkSession
         if not spark.catalog.tableExists(self.name):
             empty = rows.limit(0).withColumn(BUCKET, F.lit(0))
-            write_table(empty, self.name, mode="ignore", partition_by=[BUCKET])
+            write_table(empty, self.name, mode="ignore", partition_by=[BUCKET], bucket_by=(self.buckets, self.key))
             write_table(spark.createDataFrame([], LOG_SCHEMA), f"{self.name}_loads", mode="ignore")
         known = self._logged(spark)
         for entry in [e for e in known.values() if not e["applied"]]:
@@ -95,13 +96,15 @@ class LatestRowTable:
         columns = [c for c in table.columns if c != BUCKET]
         rows = rows.select(*columns)
         ranked = F.struct(F.col(self.latest_by).alias("_at"), *columns)
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias(BUCKET)
+        # The same number as Spark's own for a bucketed table, so that each partition is one bucket.
+        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets)).alias(BUCKET)
         # At most ``buckets`` numbers each time: the parts that have keys of this load, and below
         # those in which a row changes.
         rows_read, without_key, parts = rows.agg(
             F.count("*"), F.count_if(F.col(self.key).isNull()), F.collect_set(F.when(F.col(self.key).isNotNull(), bucket))
         ).first()
         newest = rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.max(ranked).alias("new"))
+        newest = newest.repartition(self.buckets, self.key)
         held = table.where(F.col(BUCKET).isin(parts)).select(self.key, ranked.alias("old"))
         tracked = lambda row: F.struct(*[F.col(row)[c] for c in columns if c not in (self.latest_by, *self.untracked)])
         judged = newest.join(held, self.key, "left").select(
@@ -123,13 +126,18 @@ class LatestRowTable:
         entry = {"load_no": number, "applied": False, "content": None}
         entry |= dict(zip(COUNTS, (rows_read, added, updated, keys - added - updated, rows_before + added), strict=True))
         if parts:
-            newer = judged.where("newer")
-            others = table.where(F.col(BUCKET).isin(parts)).join(newer, self.key, "left_anti")
-            content = others.select(*table.columns).unionByName(newer.select(*[F.col("new")[c].alias(c) for c in columns], BUCKET))
+            newer = judged.where("newer").select(self.key, F.struct(*[F.col("new")[c].alias(c) for c in columns]).alias("new"))
             entry["content"] = work_dir(spark, "changed-parts")
-            content.repartition(BUCKET).write.parquet(entry["content"])
+            self._merged(table.where(F.col(BUCKET).isin(parts)), newer, bucket).write.parquet(entry["content"])
         return entry
 
+    def _merged(self, table: DataFrame, newer: DataFrame, bucket: Column) -> DataFrame:
+        """The rows of ``table`` with those of ``newer`` (key and whole row ``new``) in place of theirs."""
+        columns = [c for c in table.columns if c != BUCKET]
+        held = table.select(self.key, F.struct(*columns).alias("old"))
+        both = held.join(newer.repartition(self.buckets, self.key), self.key, "full_outer")
+        return both.select(self.key, F.coalesce("new", "old").alias("row"), bucket).select("row.*", BUCKET)
+
     def _set_aside(self, rows: DataFrame, number: int) -> None:
         aside, name = rows.withColumn("load_no", F.lit(number)), f"{self.name}_without_key"
         if rows.sparkSession.catalog.tableExists(name):

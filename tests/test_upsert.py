@@ -75,3 +75,17 @@ def test_parts_without_changes_are_not_written(spark):
     before = files()
     table.load(spark.createDataFrame([(5, 2, "b", "s"), (6, 0, "late", "s")], SCHEMA), 2)
     assert len(files() & before) == len(before) - 1
+
+
+def test_a_load_shuffles_its_own_rows_and_not_the_table(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from lakeline.sinks.upsert import BUCKET
+
+    table = LatestRowTable(f"{fresh_schema(spark, 't')}.c", "k", "at", buckets=4)
+    table.load(spark.range(100).selectExpr("id AS k", "1 AS at", "'a' AS name", "'s' AS source"), 1)
+    newer = spark.range(3).selectExpr("id AS k", "struct(id AS k, 2 AS at, 'b' AS name, 's' AS source) AS new")
+    merged = table._merged(spark.read.table(table.name), newer, F.lit(0).alias(BUCKET))
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert merged.where("name = 'b'").count() == 3 and merged.count() == 100
