@@ -50,7 +50,7 @@ def sales_source_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_sales_lines(df: DataFrame) -> DataFrame:
     """Lines ranked first per (item id, sold date) by sold date and time, descending."""
-    return latest_per_key(df, SALES_KEYS, SALES_ORDER)
+    return latest_per_key(df, SALES_KEYS, SALES_ORDER, strategy="narrow")
 
 
 def latest_sales_per_item_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def sales_bronze_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 SALES_PIPELINE = Spec(
     "sales",
     steps=[
-        lambda df: latest_per_key(df, SALES_KEYS, SALES_ORDER),
+        latest_sales_lines,
         lambda df: select_except(df, SALES_DROPPED),
         lambda df: filter_rows(df, SALES_CONDITION),
     ],

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeline.operators.conform import conform, load_schema
-from lakeline.operators.dedupe import dedupe_keys, latest_per_key
+from lakeline.operators.dedupe import STRATEGIES, dedupe_keys, latest_per_key
 from lakeline.operators.columns import select_except
 from lakeline.operators.rows import filter_rows
 from lakeline.sinks.tables import SAVE_MODES, table_name, write_table
@@ -88,6 +88,8 @@ def validate_step(index: int, step: Mapping) -> None:
             raise SpecError(f"{where}: dedupe needs a non-empty key list")
         if method == "rank" and not _as_list(step.get("order"), f"{where}.order"):
             raise SpecError(f"{where}: rank needs a non-empty order list")
+        if step.get("strategy", "window") not in STRATEGIES:
+            raise SpecError(f"{where}: unknown rank strategy {step['strategy']!r}")
     elif kind == "filter":
         cond = step.get("condition")
         if not isinstance(cond, str) or not cond.strip():
@@ -109,7 +111,8 @@ def build_step(step: Mapping) -> Step:
         return lambda df: dedupe_keys(df, cols)
     if kind == "dedupe":
         keys, order = list(step["columns"]), list(step["order"])
-        return lambda df: latest_per_key(df, keys, order)
+        strategy = step.get("strategy", "window")
+        return lambda df: latest_per_key(df, keys, order, strategy)
     if kind == "filter":
         cond = step["condition"]
         return lambda df: filter_rows(df, cond)

@@ -32,7 +32,7 @@ def edge(spark):
     return spark.createDataFrame(EDGE_ROWS, "k INT, o INT, id STRING")
 
 
-@pytest.mark.parametrize("strategy", ["window", "aggregate"])
+@pytest.mark.parametrize("strategy", ["window", "aggregate", "narrow"])
 def test_latest_keeps_ties_and_null_groups(edge, strategy):
     kept = sorted(r.id for r in latest_per_key(edge, ["k"], ["o"], strategy).collect())
     assert kept == ["a", "b", "e", "f", "g"]

@@ -17,6 +17,14 @@ def test_rank_filter_becomes_a_group_limit(spark, sf_small):
     assert text.count("WindowGroupLimit") >= 1
 
 
+def test_sales_lines_are_not_sorted_whole_to_rank_them(spark, sf_small):
+    for df in (sales.latest_sales_per_item_day(spark, sf_small), sales.sales_pipeline_rows(spark, sf_small)):
+        text = _plan(df)
+        assert "LeftSemi" in text
+        below = text[text.index("WindowGroupLimit") :]
+        assert "cs_quantity" not in below and "cs_sold_time_sk" in below
+
+
 def test_filter_and_projection_reach_the_scan(spark, sf_small):
     text = _plan(sales.large_quantity_lines(spark, sf_small))
     assert "PushedFilters: [IsNotNull(cs_quantity), GreaterThan(cs_quantity,50)]" in text
